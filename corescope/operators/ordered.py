@@ -95,3 +95,54 @@ def last_non_null(
         *[F.col("_s." + c) for c in df.columns],
         F.coalesce(F.col("_s._within"), F.col("_c._carry")).alias(out),
     )
+
+
+def select_ranks(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[tuple[int, int]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact order statistics per group without gathering a group in one task.
+
+    For each group of ``keys`` and each fraction ``num/den``, the smallest
+    value ``v`` such that at least ``num/den`` of the group's non-NULL values
+    are <= v, i.e. the value at rank ceil(num * n / den), computed in integer
+    arithmetic. Values are first counted per distinct value, then
+    range-partitioned; each task accumulates its own slice and a small table
+    of per-slice totals supplies the offsets.
+
+    Returns ``keys`` plus columns ``q0, q1, ...`` (one per fraction)."""
+    keys = list(keys)
+    spark = values.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value)).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    w = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_cum", F.sum("_c").over(w))
+    slices = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))
+    ws = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = slices.select(
+        "_pid", *keys,
+        F.coalesce(F.sum("_slice").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_slice").over(ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+    )
+    l, o = local.alias("l"), offsets.alias("o")
+    on = F.col("l._pid") == F.col("o._pid")
+    for k in keys:
+        on = on & F.col("l." + k).eqNullSafe(F.col("o." + k))
+    cum = l.join(o, on).select(
+        *[F.col("l." + k).alias(k) for k in keys], F.col("l." + value).alias("_v"),
+        (F.col("l._cum") + F.col("o._off")).alias("_g"), F.col("o._n").alias("_n"),
+    )
+    aggs = []
+    for i, (num, den) in enumerate(fractions):
+        target = F.floor((F.col("_n") * num + (den - 1)) / den)
+        target = F.greatest(target, F.lit(1))
+        aggs.append(F.min(F.when(F.col("_g") >= target, F.col("_v"))).alias(f"q{i}"))
+    if keys:
+        return cum.groupBy(*keys).agg(*aggs)
+    return cum.agg(*aggs)
