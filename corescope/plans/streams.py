@@ -162,36 +162,90 @@ def stream_correlation(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out + "/pairs")
 
 
-def stream_incidents(spark: SparkSession, base: str, gap: str = "10 minutes", at_most: int = 3) -> DataFrame:
+# ---------------------------------------------------------------- keyed state
+
+def _run_keyed(spark, rows: DataFrame, name: str) -> DataFrame:
+    work = scratch_dir(spark, name)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(work + "/table")
+
+    q = (rows.writeStream.foreachBatch(handle).option("checkpointLocation", work + "/checkpoint")
+         .trigger(availableNow=True).start())
+    run_to_completion(q)
+    return spark.read.parquet(work + "/table").drop("batch_id")
+
+
+def _metric_stream(spark, base, lateness):
+    table, _ = _route_job_extra(spark, base)
+    return _table_stream(spark, table).withWatermark("timestamp", lateness)
+
+
+def _route_job_extra(spark, base):
+    """Metrics ingest that also keeps the gauges and counters alarms need."""
+    work = scratch_dir(spark, "ingest-metrics-extra")
+    table = work + "/table"
+    feed = fd.read_feed_stream(spark, _feed_path(base)).where(fd.route_predicate("metrics"))
+    stream = ingest.deduplicated_stream(feed)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        d = fd.decode_route(batch, "metrics", dedup=False)
+        cols = fd.METRIC_COLUMNS + ["x_load_average", "x_throttled_time", "x_mem_failcnt"]
+        from corescope.streaming.sinks import write_batch
+        write_batch(fd.written(d, cols), table, batch_id, "timestamp")
+
+    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", work + "/checkpoint").trigger(availableNow=True).start()
+    run_to_completion(q)
+    return table, None
+
+
+def stream_alarms(spark: SparkSession, base: str, hold_seconds: float = 60, lateness: str = "2 hours") -> DataFrame:
+    """Live alarms: rates, thresholds and damping per container, in event order."""
+    from corescope.streaming import stateful
+
+    rules = {r["metric"]: r["max_value"] for r in load_table(spark, base, "alarm_rules").limit(10_000).collect()}
+    proc = type("Rules", (stateful.AlarmProcessor,), {"rules": rules, "hold_us": int(hold_seconds * 1e6)})
+    rows = stateful.keyed_ordered(
+        _metric_stream(spark, base, lateness), ["machine_name", "container_name"], "timestamp", ["partition", "offset"],
+        ["x_load_average", "mem_usage", "cpu_usage", "rx_errors", "tx_errors", "rx_dropped", "x_throttled_time", "x_mem_failcnt"],
+        proc, "metric string, ts_us bigint, transition string, value double",
+    )
+    out = stateful.settle(_run_keyed(spark, rows, "stream-alarms"), ["machine_name", "container_name"], "metric")
+    return out.select("machine_name", "container_name", "metric", F.timestamp_micros("ts_us").alias("ts"), "transition", "value")
+
+
+def stream_anomaly_scores(spark: SparkSession, base: str, lookback: int = 60, z: float = 3.0, lateness: str = "2 hours") -> DataFrame:
+    """Live CPU samples scored against their container's recent history."""
+    from corescope.streaming import stateful
+
+    proc = type("Scores", (stateful.AnomalyProcessor,), {"lookback": lookback, "z": z})
+    rows = stateful.keyed_ordered(
+        _metric_stream(spark, base, lateness), ["machine_name", "container_name"], "timestamp", ["partition", "offset"],
+        ["topic", "cpu_usage"], proc,
+        "topic string, partition int, offset bigint, ts_us bigint, value double, score double, flagged boolean",
+    )
+    out = stateful.settle(_run_keyed(spark, rows, "stream-anomaly"), ["machine_name", "container_name"], "topic")
+    return out.select("topic", "partition", "offset", "machine_name", "container_name",
+                      F.timestamp_micros("ts_us").alias("timestamp"), "value", "score", "flagged")
+
+
+def stream_incidents(spark: SparkSession, base: str, gap_seconds: float = 600, at_most: int = 3, lateness: str = "2 hours") -> DataFrame:
     """Application error incidents grouped live by quiet gaps."""
+    from corescope.streaming import stateful
+
     table, _ = _route_job(spark, base, "logs")
     parsed = logs.with_severity(logs.parse_nf_logs(_table_stream(spark, table)))
     fl = parsed.where((F.col("severity") <= at_most) & F.col("log_time").isNotNull()).select(
         F.col("container_name").alias("node"), F.lit("application").alias("kind"),
         message_signature(F.col("message")).alias("signature"), F.col("log_time").alias("ts"), "severity",
-    )
-    work = scratch_dir(spark, "incidents")
-    run_to_completion(windows.start_window_job(windows.incident_sessions(fl, gap), work + "/table", work + "/checkpoint"))
-    rows = read_table(spark, work + "/table", None).drop("day")
-    return settled_incidents(rows)
-
-
-def settled_incidents(rows: DataFrame) -> DataFrame:
-    """Incidents from upserted session rows: a session later merged into a
-    larger one (same key, a later batch, covering its span) is superseded."""
-    key = ["node", "kind", "signature"]
-    latest = latest_per_key(rows, key + ["session_start"]).withColumn("batch_id", F.lit(0))
-    r = rows.alias("r")
-    s = rows.alias("s")
-    on = (
-        F.col("r.node").eqNullSafe(F.col("s.node")) & F.col("r.kind").eqNullSafe(F.col("s.kind"))
-        & F.col("r.signature").eqNullSafe(F.col("s.signature")) & (F.col("s.batch_id") > F.col("r.batch_id"))
-        & (F.col("s.first_ts") <= F.col("r.first_ts")) & (F.col("s.last_ts") >= F.col("r.last_ts"))
-        & ~((F.col("s.first_ts") == F.col("r.first_ts")) & (F.col("s.last_ts") == F.col("r.last_ts")) & (F.col("s.session_start") == F.col("r.session_start")))
-    )
-    superseded = r.join(s, on, "left_semi").select(*key, "session_start").withColumn("_gone", F.lit(True))
-    kept = latest.drop("batch_id").join(superseded, on=key + ["session_start"], how="left").where(F.col("_gone").isNull())
-    return kept.select(
-        faults.incident_id(F.col("node"), F.col("kind"), F.col("signature"), F.col("first_ts")).alias("incident_id"),
-        "node", "kind", "signature", "first_ts", "last_ts", "n", "severity",
+    ).withWatermark("ts", lateness)
+    proc = type("Gaps", (stateful.IncidentProcessor,), {"gap_us": int(gap_seconds * 1e6)})
+    rows = stateful.keyed_ordered(fl, ["node", "kind", "signature"], "ts", [], ["severity"], proc,
+                                  "first_us bigint, last_us bigint, n bigint, severity int")
+    out = stateful.settle(_run_keyed(spark, rows, "stream-incidents"), ["node", "kind", "signature"], "first_us")
+    first = F.timestamp_micros("first_us")
+    return out.select(
+        faults.incident_id(F.col("node"), F.col("kind"), F.col("signature"), first).alias("incident_id"),
+        "node", "kind", "signature", first.alias("first_ts"), F.timestamp_micros("last_us").alias("last_ts"), "n", "severity",
     )
