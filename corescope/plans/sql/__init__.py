@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, computed
+"""SQL statements (DuckDB dialect) of what some jobs return, computed
 straight from the stored tables registered as views under their own names.
-Tests compare each job with its reference."""
+Tests compare each job with its statement."""
 
 from __future__ import annotations
 
@@ -9,6 +9,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> SQL text, one per ``<job>.sql`` file here."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

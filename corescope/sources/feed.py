@@ -304,7 +304,7 @@ def outcome_columns(route: str, p: Column, value: Column, names=MONITORED_CONTAI
 # --------------------------------------------------------------------------
 
 def metric_columns(p: Column, interface: str = "eth0") -> list[Column]:
-    """Contract columns of a container-metrics sample plus the extra gauges and
+    """Published columns of a container-metrics sample plus the extra gauges and
     counters the alarm and health jobs read (prefixed ``x_``)."""
     stats = p["container_stats"]
     cpu, mem, net = stats["cpu"], stats["memory"], stats["network"]
@@ -477,7 +477,7 @@ def route_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0"
 
 
 # --------------------------------------------------------------------------
-# Contract column lists of the typed tables
+# Published column lists of the typed tables
 # --------------------------------------------------------------------------
 
 METRIC_COLUMNS = [
