@@ -55,7 +55,8 @@ def previous_in_order(
     )
     # max of a struct led by the order columns picks the bucket's last row
     last_row = F.struct(*[F.col(c).alias("_o" + str(i)) for i, c in enumerate(order)], *[F.col(c).alias(c) for c in cols])
-    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(last_row).alias("_last"))
+    # grouping the windowed rows reuses their (series, bucket) partitioning: no second shuffle
+    per_bucket = staged.groupBy(*keys, "_bucket").agg(F.max(last_row).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     carry = per_bucket.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry")).alias("_c")
     s = staged.alias("_s")
@@ -86,7 +87,7 @@ def last_non_null(
         F.col(col).isNotNull(),
         F.struct(*[F.col(c).alias("_o" + str(i)) for i, c in enumerate(order)], F.col(col).alias("_v")),
     )
-    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(tagged)["_v"].alias("_blast"))
+    per_bucket = staged.groupBy(*keys, "_bucket").agg(F.max(tagged)["_v"].alias("_blast"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, "_bucket", F.last("_blast", ignorenulls=True).over(wb).alias("_carry")).alias("_c")
     s = staged.alias("_s")
