@@ -10,29 +10,41 @@ from corescope.functions.timecols import MICROS_PER_DAY, parse_rfc3339, utc_day,
 
 # Colour codes: the ESC byte or the six characters \u001b, then '[' digits 'm'.
 COLOUR_CODE = r"(?:\x1b|\\u001b)\[[0-9]+m"
-# '<time> [LEVEL][NF][MODULE] <message>' once colour codes are gone.
-NF_LOG_LAYOUT = r"(?s)^(\S+) \[([^\]]*)\]\[([^\]]*)\]\[([^\]]*)\] (.*)$"
+# '<time> [LEVEL][NF][MODULE] <message>' once colour codes are gone: the
+# header pattern, and the separators that cut it into five parts.
+NF_LOG_HEADER = r"^\S+ \[[^\]]*\]\[[^\]]*\]\[[^\]]*\] "
+NF_LOG_SEPARATORS = r" \[|\]\[|\] "
 # '| status | client ip | METHOD | path |' with padding.
 ACCESS_LINE = r"^\|([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)\|\s*$"
 
 
 def parse_nf_logs(logs: DataFrame) -> DataFrame:
     """Split NF log text into time, level, function, module and message, and
-    the status, client IP, method and path of HTTP access lines."""
+    the status, client IP, method and path of HTTP access lines.
+
+    The layout is checked once with an anchored pattern on the header; the
+    fields then come from one split, so a multi-kilobyte panic dump is
+    scanned a fixed number of times."""
     clean = F.regexp_replace(F.col("log"), COLOUR_CODE, "")
     staged = logs.select("topic", "partition", "offset", "container_name", "timestamp", clean.alias("_clean"))
-    part = lambda i: F.regexp_extract(F.col("_clean"), NF_LOG_LAYOUT, i)
-    log_time = parse_rfc3339(part(1))
-    fits = F.col("_clean").rlike(NF_LOG_LAYOUT) & log_time.isNotNull()
+    staged = staged.select(
+        "*",
+        F.col("_clean").rlike(NF_LOG_HEADER).alias("_fits"),
+        F.split(F.col("_clean"), NF_LOG_SEPARATORS, 5).alias("_parts"),
+    )
+    part = lambda i: F.get(F.col("_parts"), i)
+    log_time = parse_rfc3339(part(0))
+    fits = F.col("_fits") & log_time.isNotNull()
     parsed = staged.select(
         "topic", "partition", "offset", "container_name", "timestamp",
         F.when(fits, log_time).alias("log_time"),
-        F.when(fits, F.upper(F.trim(part(2)))).alias("level"),
-        F.when(fits, part(3)).alias("nf"),
-        F.when(fits, part(4)).alias("module"),
-        F.when(fits, part(5)).alias("message"),
+        F.when(fits, F.upper(F.trim(part(1)))).alias("level"),
+        F.when(fits, part(2)).alias("nf"),
+        F.when(fits, part(3)).alias("module"),
+        F.when(fits, part(4)).alias("message"),
     )
-    cell = lambda i: F.trim(F.regexp_extract(F.col("message"), ACCESS_LINE, i))
+    cells = F.split(F.col("message"), r"\|")
+    cell = lambda i: F.trim(F.get(cells, i))
     is_access = F.col("message").rlike(ACCESS_LINE) & cell(1).rlike(r"^[0-9]+$")
     return parsed.select(
         "topic", "partition", "offset", "container_name", "log_time", "level", "nf", "module", "message",
