@@ -11,7 +11,7 @@ from corescope.plans import streams, telemetry
 from corescope.sources import feed as fd
 from corescope.sources.tables import table_path
 from corescope.streaming import ingest
-from tests.helpers import spark_rows
+from tests.helpers import close, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def base(data_root):
 
 
 def same(a, b, cols):
-    assert spark_rows(a, cols) == spark_rows(b, cols)
+    assert close(spark_rows(a, cols), spark_rows(b, cols))
 
 
 def test_metrics_ingest_equals_batch(spark, base):
