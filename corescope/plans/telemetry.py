@@ -265,3 +265,46 @@ def late_arrivals(spark: SparkSession, base: str, threshold_seconds: float = 300
     return rows.where(delay > threshold_seconds).select(
         *fd.RECORD_KEY, "route", "event_time", F.col("bus_ts").alias("arrival"), delay.alias("delay_seconds")
     )
+
+
+# ---------------------------------------------------------------- table maintenance
+
+def rerun_metrics_day(spark: SparkSession, base: str, table: str, day: str) -> None:
+    """Rebuild one UTC day of the streaming metrics table from the stored bus.
+
+    Only ``<table>/day=<day>`` is replaced (its micro-batch folders included);
+    other days and the streaming job's checkpoint are not touched, and a
+    second run writes the same partition."""
+    rows = metrics_backfill_day(spark, base, day).withColumn("batch_id", F.lit(-1))
+    rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{table.rstrip('/')}/day={day}")
+
+
+def merge_metrics_table(spark: SparkSession, updates: DataFrame, table: str) -> None:
+    """Merge decoded samples (with ``bus_ts``) into a table keyed by machine,
+    container and sample time, partitioned by UTC day. The record that
+    arrived last wins, so merging the same rows again or in any batch order
+    gives the same table; only the days present in ``updates`` are read and
+    rewritten."""
+    cols = fd.METRIC_COLUMNS + ["bus_ts"]
+    new = updates.select(*cols)
+    days = [r[0] for r in new.select(utc_day(F.col("timestamp")).alias("d")).distinct().collect()]
+    if _exists(spark, table):
+        old = spark.read.parquet(table).where(F.col("day").isin(days)).select(*cols)
+        both = old.unionByName(new)
+    else:
+        both = new
+    key = ["machine_name", "container_name", "timestamp"]
+    rest = [c for c in cols if c not in key + ["bus_ts", "partition", "offset"]]
+    latest = F.max(F.struct("bus_ts", "partition", "offset", *rest))
+    merged = both.groupBy(*key).agg(latest.alias("_r")).select(
+        *key, *[F.col("_r")[c].alias(c) for c in ["bus_ts", "partition", "offset", *rest]]
+    )
+    staged = materialize(merged, "metrics-merge")
+    (staged.withColumn("day", utc_day(F.col("timestamp"))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

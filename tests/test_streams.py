@@ -82,3 +82,20 @@ def test_stream_dedup_keeps_each_record_once(spark, base):
     out = streams.stream_dedup_feed(spark, base)
     assert out.count() == out.select(*fd.RECORD_KEY).distinct().count()
     assert out.count() == fd.read_feed(spark, table_path(base, "telemetry_feed")).select(*fd.RECORD_KEY).distinct().count()
+
+
+def test_metrics_merge_is_idempotent_and_day_rerun_replaces_one_day(spark, base):
+    from corescope.sources import bus
+
+    work = tempfile.mkdtemp(prefix="merge-")
+    rows = bus.container_metrics(fd.read_feed(spark, table_path(base, "telemetry_feed")), extra=True)
+    telemetry.merge_metrics_table(spark, rows, work + "/m")
+    first = spark.read.parquet(work + "/m").count()
+    telemetry.merge_metrics_table(spark, rows, work + "/m")
+    assert spark.read.parquet(work + "/m").count() == first == telemetry.metrics_table(spark, base).count()
+    table = work + "/s"
+    ingest.run_route_ingest(spark, table_path(base, "telemetry_feed"), "metrics", table, work + "/q", work + "/c")
+    before = spark.read.parquet(table).count()
+    telemetry.rerun_metrics_day(spark, base, table, "2026-11-02")
+    telemetry.rerun_metrics_day(spark, base, table, "2026-11-02")
+    assert spark.read.parquet(table).count() == before
