@@ -3,12 +3,43 @@ package to the tables ``<base>/<table>.parquet``, whole."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corescope.llm import simhash
+from corescope.llm import language_id, quality_gam, simhash
+from corescope.llm import quality_rules as rules
 from corescope.sources.tables import load_table
 
 
 def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document."""
     return simhash.near_duplicates(load_table(spark, base, "documents"))
+
+
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, rule verdict and calibrated quality of every document."""
+    docs = load_table(spark, base, "documents")
+    return rules.apply_rules(docs, rules.fit(docs, load_table(spark, base, "labels")))
+
+
+def _held_out(divisor: int, remainder: int) -> Column:
+    """Marks the documents that models never learn from, by the CRC-32 of the id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor == remainder
+
+
+def languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of every document. A quarter of them, marked
+    ``held_out``, is never learned from."""
+    docs = load_table(spark, base, "documents")
+    held_out = _held_out(4, 2)
+    found = language_id.predict(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document. A third of them, marked ``held_out``,
+    is never learned from."""
+    docs = load_table(spark, base, "documents")
+    held_out = _held_out(3, 1)
+    tables = quality_gam.fit(docs, load_table(spark, base, "labels").where(~held_out))
+    return quality_gam.classify(docs, tables).select("doc_id", held_out.alias("held_out"), "score", "predicted")
