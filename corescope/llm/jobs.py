@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corescope.llm import language_id, quality_gam, simhash
+from corescope.llm import language_id, page_text, quality_gam, simhash, warc
 from corescope.llm import quality_rules as rules
-from corescope.sources.tables import load_table
+from corescope.sources.tables import load_table, scratch_dir
 
 
 def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -43,3 +43,16 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = _held_out(3, 1)
     tables = quality_gam.fit(docs, load_table(spark, base, "labels").where(~held_out))
     return quality_gam.classify(docs, tables).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(load_table(spark, base, "pages"))
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Write every web page to WARC archives in a fresh folder and read them back."""
+    path = scratch_dir(spark, "archives")
+    warc.register(spark)
+    warc.page_records(load_table(spark, base, "pages")).write.format("warc").mode("append").save(path)
+    return warc.archived_pages(spark, path)
