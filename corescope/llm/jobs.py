@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corescope.llm import language_id, page_text, quality_gam, simhash, warc
+from corescope.llm import language_id, mixing, page_text, quality_gam, simhash, warc
 from corescope.llm import quality_rules as rules
 from corescope.sources.tables import load_table, scratch_dir
 
@@ -56,3 +56,8 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
     warc.register(spark)
     warc.page_records(load_table(spark, base, "pages")).write.format("warc").mode("append").save(path)
     return warc.archived_pages(spark, path)
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How often every document is taken into a mix with target shares of the sources."""
+    return mixing.mix(load_table(spark, base, "documents"))
