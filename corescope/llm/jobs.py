@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corescope.llm import language_id, mixing, page_text, quality_gam, simhash, warc
+from corescope.llm import language_id, mixing, page_text, pieces, quality_gam, simhash, warc
 from corescope.llm import quality_rules as rules
 from corescope.sources.tables import load_table, scratch_dir
 
@@ -61,3 +61,10 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How often every document is taken into a mix with target shares of the sources."""
     return mixing.mix(load_table(spark, base, "documents"))
+
+
+def piece_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text restored from them."""
+    vocabulary = pieces.Vocabulary.load()
+    encoded = pieces.encode(load_table(spark, base, "documents"), vocabulary)
+    return pieces.decode(encoded, vocabulary).withColumn("n_pieces", F.size("pieces"))
