@@ -65,6 +65,5 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, base: str) -> DataFrame:
     """Every document as SentencePiece ids, and the text restored from them."""
-    vocabulary = pieces.Vocabulary.load()
-    encoded = pieces.encode(load_table(spark, base, "documents"), vocabulary)
-    return pieces.decode(encoded, vocabulary).withColumn("n_pieces", F.size("pieces"))
+    encoded = pieces.encode(load_table(spark, base, "documents"), pieces.Vocabulary.load(), restore=True)
+    return encoded.withColumn("n_pieces", F.size("pieces"))

@@ -110,16 +110,16 @@ class Vocabulary:
         ``data``, without passing the limit of its start. Piece -1 is a
         character that no piece covers alone."""
         base, owner, piece = self.trie
-        first = np.flatnonzero(data & 0xC0 != 0x80)
-        widths = np.zeros(len(data), np.int64)
+        first = np.flatnonzero(data & 0xC0 != 0x80).astype(np.int32)
+        widths = np.zeros(len(data), np.int32)
         widths[first] = np.diff(np.append(first, len(data)))
-        start, state, depth, found = first, np.zeros(len(first), np.int64), 0, []
+        start, state, depth, found = first, np.zeros(len(first), np.int32), 0, []
         while len(start):
             following = base[state] + data[start + depth]
             there = owner[following] == state
             start, state, depth = start[there], following[there], depth + 1
             ends = piece[state] >= 0
-            found.append((start[ends], np.full(int(ends.sum()), depth), piece[state[ends]]))
+            found.append((start[ends], np.full(int(ends.sum()), depth, np.int32), piece[state[ends]]))
             inside = start + depth < limits[start]
             start, state = start[inside], state[inside]
         starts, lengths, pieces = map(np.concatenate, zip(*found))
@@ -195,17 +195,25 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, restore: bool = False) -> DataFrame:
     """``doc_id, pieces`` (an array of ids) for every row of ``docs``. An empty
-    text has no pieces and a null text a null array. Other columns are not read."""
+    text has no pieces and a null text a null array. With ``restore`` there is
+    also ``text``, decoded from the pieces on the spot. Other columns are not
+    read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in tb.slices(batches, size=2 * tb.SLICE):
+        for batch, data, offsets in tb.slices(batches):
             ids, begins = vocabulary.encode(data, offsets)
-            found = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids), mask=batch.column("text").is_null())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "pieces"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, pieces array<int>")
+            absent = batch.column("text").is_null()
+            found = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids), mask=absent)
+            columns = {"doc_id": batch.column("doc_id"), "pieces": found}
+            if restore:
+                texts = [None if gone else vocabulary.decode(ids[a:b]) for gone, a, b in zip(absent.to_pylist(), begins, begins[1:])]
+                columns["text"] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, pieces array<int>" + ", text string" * restore
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

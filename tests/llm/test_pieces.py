@@ -77,6 +77,7 @@ def test_all_rows(spark, vocabulary):
     rows = [(i, t, "p") for i, t in enumerate(TEXTS)] + [(None, None, None), (3, TEXTS[3], "p")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pieces string")
     got = decode(encode(docs, vocabulary), vocabulary).collect()
+    assert sorted(map(str, got)) == sorted(map(str, encode(docs, vocabulary, restore=True).collect()))
     assert sorted(str((r.doc_id, r.text)) for r in got) == sorted(str(r[:2]) for r in rows)
     assert all((r.pieces is None) == (r.text is None) for r in got)
     assert encode(docs.limit(0), vocabulary).count() == 0
