@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corescope.llm import language_id, mixing, page_text, pieces, quality_gam, simhash, warc
+from corescope.llm import embedding_graph, language_id, license_scan, mixing, page_text, pieces, quality_gam, simhash, warc
 from corescope.llm import quality_rules as rules
 from corescope.sources.tables import load_table, scratch_dir
 
@@ -67,3 +67,13 @@ def piece_ids(spark: SparkSession, base: str) -> DataFrame:
     """Every document as SentencePiece ids, and the text restored from them."""
     encoded = pieces.encode(load_table(spark, base, "documents"), pieces.Vocabulary.load(), restore=True)
     return encoded.withColumn("n_pieces", F.size("pieces"))
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that every document states."""
+    return license_scan.scan(load_table(spark, base, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Links and near-duplicate class of every embedding."""
+    return embedding_graph.near_duplicates(load_table(spark, base, "embeddings"))

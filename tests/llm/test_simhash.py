@@ -6,23 +6,7 @@ import xxhash
 
 from corescope.llm import simhash
 from corescope.llm.components import connected_components
-
-
-def brute_components(ids, linked):
-    """Smallest id reachable from every id, over all pairs."""
-    root = {i: i for i in ids}
-
-    def find(x):
-        while root[x] != x:
-            x = root[x]
-        return x
-
-    for i, a in enumerate(ids):
-        for b in ids[i + 1 :]:
-            if linked(a, b):
-                x, y = sorted((find(a), find(b)))
-                root[y] = x
-    return {i: find(i) for i in ids}
+from tests.llm.plain import components_of_all_pairs
 
 
 def plain_fingerprint(text, length=3):
@@ -74,7 +58,7 @@ def test_near_duplicates_match_all_pairs(spark):
     docs = spark.createDataFrame(rows + rows[-2:] + [(None, "short", None, None)], "doc_id long, text string, fingerprint string, component_id int")
     got = simhash.near_duplicates(docs).collect()
     prints = {i: plain_fingerprint(t) for i, t, _, _ in rows}
-    want = brute_components(sorted(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+    want = components_of_all_pairs(sorted(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     assert len(got) == len(rows) + 3
     for row in got:
         if row.doc_id is None:
