@@ -25,6 +25,8 @@ SAMPLE_OF_EACH = 400
 MIN_SHARE = 0.02
 SLOT_BITS = 18
 UNKNOWN = "und"
+#: Least score of a text that counts as written in a learned language.
+MIN_SCORE = 0.3
 
 
 @lru_cache(1)
@@ -96,6 +98,15 @@ class Filters:
                 shares[:, i] = np.clip((hits - self.chance[i]) / (1 - self.chance[i]), 0, 1)
         return shares
 
+    def best(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of the language that explains most of each text, and its
+        share; the number after the last language where there is no letter."""
+        found, texts, lettered = triples(data, offsets)
+        n, none = len(offsets) - 1, len(self.languages)
+        shares = np.hstack([self.explained(found, texts, n), np.zeros((n, 1))])
+        best = np.where(lettered, shares[:, : max(none, 1)].argmax(axis=1), none)
+        return best, shares[np.arange(n), best]
+
 
 def fit(docs: DataFrame, of_each: int = SAMPLE_OF_EACH) -> Filters:
     """Learn the filters from ``docs(doc_id, text, lang)``: at most ``of_each``
@@ -140,14 +151,17 @@ def predict(docs: DataFrame, filters: Filters) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*filters.languages, UNKNOWN], object)
         for batch, data, offsets in tb.slices(batches):
-            found, texts, lettered = triples(data, offsets)
-            shares = np.hstack([filters.explained(found, texts, batch.num_rows), np.zeros((batch.num_rows, 1))])
-            best = np.where(lettered, shares[:, : max(len(names) - 1, 1)].argmax(axis=1), len(names) - 1)
+            best, score = filters.best(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(shares[np.arange(len(best)), best])],
-                ["doc_id", "lang_pred", "score"],
+                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, lang_pred string, score double"
     )
+
+
+def keep_known(docs: DataFrame, filters: Filters, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the learned languages.
+    Texts that are null or have no letter go."""
+    return tb.keep_texts(docs, lambda data, offsets: filters.best(data, offsets)[1] >= min_score)

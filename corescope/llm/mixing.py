@@ -125,3 +125,11 @@ def mix(docs: DataFrame) -> DataFrame:
     decided.append(pending.withColumn("unit", F.col("unit").withField("part", last)))
     taken = F.col("unit.size") * (F.col("unit.whole") + F.col("unit.part").cast("long"))
     return reduce(DataFrame.unionByName, decided).select("unit.doc_id", "unit.size", "source_size", "target", taken.alias("taken"))
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them. Rows that share a
+    doc_id, or have none, are all taken as often as the most taken of them."""
+    taken = mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("copies"))
+    times = taken.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+    return docs.alias("docs").join(times.alias("times"), F.col("docs.doc_id").eqNullSafe(F.col("times.id"))).select("docs.*")

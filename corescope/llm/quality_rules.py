@@ -155,20 +155,34 @@ def fit(docs: DataFrame, labels: DataFrame, of_each: int = SAMPLE_OF_EACH) -> Mo
     return Model(weights.astype(np.float32), bias, slope, level)
 
 
-def apply_rules(docs: DataFrame, model: Model, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def verdicts(
+    model: Model, data: np.ndarray, offsets: np.ndarray, min_probability: float = MIN_PROBABILITY
+) -> tuple[measures.Counts, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of each text, whether it fails the fixed rules, its probability
+    of good quality, and whether it stays."""
+    counts = measures.count(data, offsets)
+    failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words)
+    quality = model.probability(counts, data, offsets)
+    return counts, failed, quality, ~failed & (quality >= min_probability)
+
+
+def apply_rules(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, the counts, ``base_failed``, ``quality`` (a probability)
     and ``kept`` for every row of ``docs``. A null or empty text has no words
     and fails. Repeated rows give equal rows; other columns are not read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in tb.slices(batches):
-            counts = measures.count(data, offsets)
-            failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words)
-            quality = model.probability(counts, data, offsets)
-            columns = [*(getattr(counts, name) for name in COUNTS), failed, quality, ~failed & (quality >= min_probability)]
+            counts, *rest = verdicts(model, data, offsets)
+            columns = [*(getattr(counts, name) for name in COUNTS), *rest]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", *COUNTS, "base_failed", "quality", "kept"]
             )
 
     schema = "doc_id long, " + "".join(f"{name} long, " for name in COUNTS) + "base_failed boolean, quality double, kept boolean"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+
+
+def keep_good(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` that the rules keep."""
+    return tb.keep_texts(docs, lambda data, offsets: verdicts(model, data, offsets)[3])

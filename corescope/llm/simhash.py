@@ -209,3 +209,13 @@ def near_duplicates(docs: DataFrame, length: int = 3) -> DataFrame:
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(docs: DataFrame, length: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the document with the
+    smallest id of each class stays, once. Rows without an id can't be told
+    apart, so they are not compared and stay."""
+    found = near_duplicates(docs.where("doc_id is not null"), length)
+    ids = found.where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))

@@ -6,12 +6,13 @@ the last one ends; positions of words and lines are positions in ``data``."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text worked on at a time; a longer text is worked on alone.
 SLICE = 1 << 20
@@ -40,6 +41,17 @@ def slices(
             at = stop
 
 
+def keep_texts(docs: DataFrame, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, for whose ``text`` the
+    marks that ``decide(data, offsets)`` returns are true."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in slices(batches):
+            yield batch.filter(pa.array(decide(data, offsets)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``marks``, one for each position, over every text."""
     total = np.zeros(len(marks) + 1, np.float64 if marks.dtype.kind == "f" else np.int64)
