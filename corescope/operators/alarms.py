@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from corescope.functions.timecols import seconds_between
 from corescope.operators.ordered import DEFAULT_BUCKET_SECONDS, last_non_null, previous_in_order
 from corescope.operators.timeseries import NANOS, SAMPLE_ORDER, SERIES, counter_deltas, per_second
-from corescope.sources.tables import small_side
 
 ALARM_COUNTERS = ["cpu_usage", "rx_errors", "tx_errors", "rx_dropped", "x_throttled_time", "x_mem_failcnt"]
 
@@ -50,7 +49,7 @@ def threshold_breaches(samples: DataFrame, rules: DataFrame, bucket_seconds: flo
     The rules join on the metric name, after the sample is unpivoted, so no
     sample is paired with every rule."""
     values = watched_values(samples, bucket_seconds)
-    r = small_side(rules.select("metric", "max_value", "severity"))
+    r = rules.select("metric", "max_value", "severity")
     joined = values.join(r, on="metric", how="inner")
     return joined.select(
         "topic", "partition", "offset", "machine_name", "container_name", "timestamp", "metric",

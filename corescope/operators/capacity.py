@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from corescope.functions.timecols import floor_time
 from corescope.operators.timeseries import NANOS, SERIES, counter_deltas
-from corescope.sources.tables import small_side
 
 
 def load_vs_demand(samples: DataFrame, sla_rows: DataFrame, window_seconds: float = 300) -> DataFrame:
@@ -27,7 +26,7 @@ def load_vs_demand(samples: DataFrame, sla_rows: DataFrame, window_seconds: floa
             F.count_if(F.col("success") == F.lit(False)).alias("failed_sessions"),
         )
     )
-    j = load.join(small_side(demand), on="window_start", how="left")
+    j = load.join(demand, on="window_start", how="left")
     return j.select(
         *SERIES, "window_start", "load_cores",
         F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
@@ -47,7 +46,7 @@ def capacity_headroom(load: DataFrame, containers: DataFrame) -> DataFrame:
         F.when(varies, F.regr_r2("load_cores", "sessions")).alias("r2"),
         F.max("load_cores").alias("peak_load_cores"),
     )
-    limits = small_side(containers.select(F.col("name").alias("container_name"), "cpu_limit_cores"))
+    limits = containers.select(F.col("name").alias("container_name"), "cpu_limit_cores")
     j = fit.join(limits, on="container_name", how="left")
     sat = F.when(
         (F.col("slope") > 0) & F.col("cpu_limit_cores").isNotNull(),

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import MICROS_PER_SECOND, floor_micros, utc_day, utc_hour
-from corescope.sources.tables import small_side
 
 
 def flow_sla_alarms(flows: DataFrame, app_ports: DataFrame) -> DataFrame:
     """Flows whose throughput is below their application's target (strictly).
     Flows of unknown applications never alarm."""
     targets = app_ports.groupBy("application").agg(F.max("min_throughput_bps").alias("min_throughput_bps"))
-    j = flows.where(F.col("application") != "unknown").join(small_side(targets), on="application", how="inner")
+    j = flows.where(F.col("application") != "unknown").join(targets, on="application", how="inner")
     return j.where(
         F.col("min_throughput_bps").isNotNull() & (F.col("throughput_bps") < F.col("min_throughput_bps"))
     ).select(

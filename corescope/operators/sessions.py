@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import utc_day, utc_hour
-from corescope.sources.tables import small_side
 
 
 def session_sla(sessions: DataFrame, service_levels: DataFrame) -> DataFrame:
     """Mark sessions that fail (code outside 200-399) or exceed their service's
     response-time limit (strictly). Service names match exactly."""
-    slas = small_side(service_levels.select("service", "max_response_time"))
+    slas = service_levels.select("service", "max_response_time")
     j = sessions.join(slas, on="service", how="left")
     success = F.when(F.col("code").isNull(), F.lit(None).cast("boolean")).otherwise(F.col("code").between(200, 399))
     unknown = F.col("max_response_time").isNull() | F.col("code").isNull() | F.col("time").isNull()

@@ -15,9 +15,9 @@ from corescope.operators import faults, logs, sessions
 from corescope.functions.text import message_signature
 from corescope.sources import bus
 from corescope.sources import feed as fd
-from corescope.sources.tables import load_table, scratch_dir, table_path
-from corescope.streaming import ingest, windows
-from corescope.streaming.sinks import latest_per_key, read_table, run_to_completion
+from corescope.sources.tables import exists, load_table, scratch_dir, table_path
+from corescope.streaming import ingest, stateful, windows
+from corescope.streaming.sinks import latest_per_key, read_table, run_to_completion, run_to_end
 
 ROUTE_OF_JOB = {
     "container_metrics_ingest": "metrics",
@@ -33,11 +33,11 @@ def _feed_path(base):
     return table_path(base, "telemetry_feed")
 
 
-def _route_job(spark: SparkSession, base: str, route: str) -> tuple[str, str]:
+def _route_job(spark: SparkSession, base: str, route: str, extra: tuple[str, ...] = ()) -> tuple[str, str]:
     work = scratch_dir(spark, f"ingest-{route}")
     table, quarantine = work + "/table", work + "/quarantine"
     app_ports = load_table(spark, base, "app_ports") if route == "flows" else None
-    ingest.run_route_ingest(spark, _feed_path(base), route, table, quarantine, work + "/checkpoint", app_ports)
+    ingest.run_route_ingest(spark, _feed_path(base), route, table, quarantine, work + "/checkpoint", app_ports, extra=extra)
     return table, quarantine
 
 
@@ -45,16 +45,10 @@ def _route_table(spark, base, route) -> DataFrame:
     table, _ = _route_job(spark, base, route)
     empty = spark.createDataFrame([], fd.decode_route(fd.read_feed(spark, _feed_path(base)).limit(0), route).schema)
     cols = ingest.ROUTE_COLUMNS[route]
-    t = read_table(spark, table, None) if _exists(spark, table) else empty
+    t = read_table(spark, table, None) if exists(spark, table) else empty
     return t.select(*cols)
 
 
-def _exists(spark, path) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def container_metrics_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Continuous container-metrics ingest; returns the metrics table."""
     return _route_table(spark, base, "metrics")
@@ -85,12 +79,12 @@ def gtp_record_ingest(spark: SparkSession, base: str) -> DataFrame:
     return _route_table(spark, base, "gtp")
 
 
-def _fanout(spark, base, test=False):
+def _fanout(spark, base, routes=tuple(name for name, _ in fd.ROUTES)):
     work = scratch_dir(spark, "fanout")
-    tables = {route: f"{work}/{route}" for route, _ in fd.ROUTES}
+    tables = {route: f"{work}/{route}" for route in routes}
     q = ingest.start_fanout_ingest(
         spark, _feed_path(base), tables, work + "/quarantine", work + "/accounting", work + "/checkpoint",
-        load_table(spark, base, "app_ports"), test=test,
+        load_table(spark, base, "app_ports"),
     )
     run_to_completion(q)
     return work, tables
@@ -147,13 +141,13 @@ def stream_session_qoe(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedup_feed(spark: SparkSession, base: str) -> DataFrame:
     """The bus with replays dropped on the stream."""
     work = scratch_dir(spark, "dedup")
-    run_to_completion(windows.start_stream_dedup(spark, _feed_path(base), work + "/out", work + "/checkpoint"))
-    return spark.read.parquet(work + "/out")
+    run_to_completion(ingest.start_stream_dedup(spark, _feed_path(base), work + "/out", work + "/checkpoint"))
+    return spark.read.parquet(work + "/out").drop("day", "batch_id")
 
 
 def stream_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Live samples paired with live syslog from the same machine and window."""
-    work, tables = _fanout(spark, base)
+    _, tables = _fanout(spark, base, ("metrics", "syslog"))
     j = windows.stream_correlation(_table_stream(spark, tables["metrics"]), _table_stream(spark, tables["syslog"]))
     out = scratch_dir(spark, "correlation")
     q = (j.writeStream.format("parquet").option("path", out + "/pairs").option("checkpointLocation", out + "/checkpoint")
@@ -162,90 +156,53 @@ def stream_correlation(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out + "/pairs")
 
 
-# ---------------------------------------------------------------- keyed state
-
-def _run_keyed(spark, rows: DataFrame, name: str) -> DataFrame:
-    work = scratch_dir(spark, name)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(work + "/table")
-
-    q = (rows.writeStream.foreachBatch(handle).option("checkpointLocation", work + "/checkpoint")
-         .trigger(availableNow=True).start())
-    run_to_completion(q)
-    return spark.read.parquet(work + "/table").drop("batch_id")
-
-
-def _metric_stream(spark, base, lateness):
-    table, _ = _route_job_extra(spark, base)
-    return _table_stream(spark, table).withWatermark("timestamp", lateness)
-
-
-def _route_job_extra(spark, base):
-    """Metrics ingest that also keeps the gauges and counters alarms need."""
-    work = scratch_dir(spark, "ingest-metrics-extra")
-    table = work + "/table"
-    feed = fd.read_feed_stream(spark, _feed_path(base)).where(fd.route_predicate("metrics"))
-    stream = ingest.deduplicated_stream(feed)
+# ------------------------------------------- jobs whose results wait for the watermark
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        d = fd.decode_route(batch, "metrics", dedup=False)
-        cols = fd.METRIC_COLUMNS + ["x_load_average", "x_throttled_time", "x_mem_failcnt"]
-        from corescope.streaming.sinks import write_batch
-        write_batch(fd.written(d, cols), table, batch_id, "timestamp")
-
-    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", work + "/checkpoint").trigger(availableNow=True).start()
-    run_to_completion(q)
-    return table, None
+def _metric_stream(spark, base):
+    """Ingested samples with the gauges and counters that alarms need."""
+    table, _ = _route_job(spark, base, "metrics", ("x_load_average", "x_throttled_time", "x_mem_failcnt"))
+    return _table_stream(spark, table)
 
 
 def stream_alarms(spark: SparkSession, base: str, hold_seconds: float = 60, lateness: str = "2 hours") -> DataFrame:
     """Live alarms: rates, thresholds and damping per container, in event order."""
-    from corescope.streaming import stateful
-
-    rules = {r["metric"]: r["max_value"] for r in load_table(spark, base, "alarm_rules").limit(10_000).collect()}
+    rules = {r["metric"]: r["max_value"] for r in load_table(spark, base, "alarm_rules").collect()}
     proc = type("Rules", (stateful.AlarmProcessor,), {"rules": rules, "hold_us": int(hold_seconds * 1e6)})
-    rows = stateful.keyed_ordered(
-        _metric_stream(spark, base, lateness), ["machine_name", "container_name"], "timestamp", ["partition", "offset"],
-        ["x_load_average", "mem_usage", "cpu_usage", "rx_errors", "tx_errors", "rx_dropped", "x_throttled_time", "x_mem_failcnt"],
-        proc, "metric string, ts_us bigint, transition string, value double",
-    )
-    out = stateful.settle(_run_keyed(spark, rows, "stream-alarms"), ["machine_name", "container_name"], "metric")
+
+    def job(samples: DataFrame) -> DataFrame:
+        return stateful.keyed_ordered(
+            samples, ["machine_name", "container_name"], "timestamp", ["partition", "offset"],
+            ["x_load_average", "mem_usage", "cpu_usage", "rx_errors", "tx_errors", "rx_dropped", "x_throttled_time", "x_mem_failcnt"],
+            proc, "metric string, ts_us bigint, transition string, value double",
+        )
+
+    out = run_to_end(spark, _metric_stream(spark, base), "timestamp", lateness, job, scratch_dir(spark, "stream-alarms"))
     return out.select("machine_name", "container_name", "metric", F.timestamp_micros("ts_us").alias("ts"), "transition", "value")
 
 
 def stream_anomaly_scores(spark: SparkSession, base: str, lookback: int = 60, z: float = 3.0, lateness: str = "2 hours") -> DataFrame:
     """Live CPU samples scored against their container's recent history."""
-    from corescope.streaming import stateful
-
     proc = type("Scores", (stateful.AnomalyProcessor,), {"lookback": lookback, "z": z})
-    rows = stateful.keyed_ordered(
-        _metric_stream(spark, base, lateness), ["machine_name", "container_name"], "timestamp", ["partition", "offset"],
-        ["topic", "cpu_usage"], proc,
-        "topic string, partition int, offset bigint, ts_us bigint, value double, score double, flagged boolean",
-    )
-    out = stateful.settle(_run_keyed(spark, rows, "stream-anomaly"), ["machine_name", "container_name"], "topic")
+
+    def job(samples: DataFrame) -> DataFrame:
+        return stateful.keyed_ordered(
+            samples, ["machine_name", "container_name"], "timestamp", ["partition", "offset"], ["topic", "cpu_usage"], proc,
+            "topic string, partition int, offset bigint, ts_us bigint, value double, score double, flagged boolean",
+        )
+
+    out = run_to_end(spark, _metric_stream(spark, base), "timestamp", lateness, job, scratch_dir(spark, "stream-anomaly"))
     return out.select("topic", "partition", "offset", "machine_name", "container_name",
                       F.timestamp_micros("ts_us").alias("timestamp"), "value", "score", "flagged")
 
 
 def stream_incidents(spark: SparkSession, base: str, gap_seconds: float = 600, at_most: int = 3, lateness: str = "2 hours") -> DataFrame:
     """Application error incidents grouped live by quiet gaps."""
-    from corescope.streaming import stateful
-
     table, _ = _route_job(spark, base, "logs")
     parsed = logs.with_severity(logs.parse_nf_logs(_table_stream(spark, table)))
-    fl = parsed.where((F.col("severity") <= at_most) & F.col("log_time").isNotNull()).select(
+    errors = parsed.where((F.col("severity") <= at_most) & F.col("log_time").isNotNull()).select(
         F.col("container_name").alias("node"), F.lit("application").alias("kind"),
         message_signature(F.col("message")).alias("signature"), F.col("log_time").alias("ts"), "severity",
-    ).withWatermark("ts", lateness)
-    proc = type("Gaps", (stateful.IncidentProcessor,), {"gap_us": int(gap_seconds * 1e6)})
-    rows = stateful.keyed_ordered(fl, ["node", "kind", "signature"], "ts", [], ["severity"], proc,
-                                  "first_us bigint, last_us bigint, n bigint, severity int")
-    out = stateful.settle(_run_keyed(spark, rows, "stream-incidents"), ["node", "kind", "signature"], "first_us")
-    first = F.timestamp_micros("first_us")
-    return out.select(
-        faults.incident_id(F.col("node"), F.col("kind"), F.col("signature"), first).alias("incident_id"),
-        "node", "kind", "signature", first.alias("first_ts"), F.timestamp_micros("last_us").alias("last_ts"), "n", "severity",
     )
+    out = run_to_end(spark, errors, "ts", lateness, lambda rows: windows.incident_sessions(rows, gap_seconds), scratch_dir(spark, "stream-incidents"))
+    name = faults.incident_id(F.col("node"), F.col("kind"), F.col("signature"), F.col("first_ts"))
+    return out.select(name.alias("incident_id"), "node", "kind", "signature", "first_ts", "last_ts", "n", "severity")

@@ -12,7 +12,9 @@ from corescope.operators import alarms, capacity, correlate, faults, flows, logs
 from corescope.sources import bus
 from corescope.sources import feed as fd
 from corescope.sources import subscribers as subs
-from corescope.sources.tables import load_table, materialize, table_path
+from corescope.streaming.ingest import records_of
+from corescope.streaming.sinks import note_records
+from corescope.sources.tables import exists, load_table, materialize, table_path
 
 
 def _feed(spark, base):
@@ -274,8 +276,12 @@ def rerun_metrics_day(spark: SparkSession, base: str, table: str, day: str) -> N
 
     Only ``<table>/day=<day>`` is replaced (its micro-batch folders included);
     other days and the streaming job's checkpoint are not touched, and a
-    second run writes the same partition."""
-    rows = metrics_backfill_day(spark, base, day).withColumn("batch_id", F.lit(-1))
+    second run writes the same partition. The records are noted as ingested, so
+    a stream that has not come to them yet will not add them again."""
+    rerun = -1 - dt.date.fromisoformat(day).toordinal()  # a batch number of this day's own
+    rows = materialize(_samples(spark, base, extra=True).where(utc_day(F.col("timestamp")) == F.lit(day).cast("date")), "day-rerun")
+    note_records(rows.select(*fd.RECORD_KEY, F.col("bus_ts").alias("timestamp")), records_of(table), rerun)
+    rows = rows.select(*fd.METRIC_COLUMNS).withColumn("batch_id", F.lit(rerun))
     rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{table.rstrip('/')}/day={day}")
 
 
@@ -288,7 +294,7 @@ def merge_metrics_table(spark: SparkSession, updates: DataFrame, table: str) ->
     cols = fd.METRIC_COLUMNS + ["bus_ts"]
     new = updates.select(*cols)
     days = [r[0] for r in new.select(utc_day(F.col("timestamp")).alias("d")).distinct().collect()]
-    if _exists(spark, table):
+    if exists(spark, table):
         old = spark.read.parquet(table).where(F.col("day").isin(days)).select(*cols)
         both = old.unionByName(new)
     else:
@@ -302,9 +308,3 @@ def merge_metrics_table(spark: SparkSession, updates: DataFrame, table: str) ->
     staged = materialize(merged, "metrics-merge")
     (staged.withColumn("day", utc_day(F.col("timestamp"))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

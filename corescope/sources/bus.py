@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corescope.sources import feed as fd
-from corescope.sources.tables import small_side
 
 METRIC_EXTRA = [
     "bus_ts", "x_load_average", "x_throttled_time", "x_mem_failcnt", "x_cpu_user", "x_cpu_system",
@@ -111,7 +110,7 @@ def port_applications(app_ports: DataFrame) -> DataFrame:
 
 def with_application(flows: DataFrame, app_ports: DataFrame) -> DataFrame:
     """Name each flow's application from (protocol, server_port), else 'unknown'."""
-    apps = small_side(port_applications(app_ports))
+    apps = port_applications(app_ports)
     joined = flows.join(apps, on=["protocol", "server_port"], how="left")
     return joined.withColumn("application", F.coalesce(F.col("application"), F.lit("unknown")))
 
@@ -149,15 +148,15 @@ def route_accounting(outcomes: DataFrame) -> DataFrame:
 
 
 def all_routes(spark) -> DataFrame:
-    """The seven route names, the six decoders' and 'none'."""
-    return spark.createDataFrame([(n,) for n, _ in fd.ROUTES] + [(fd.NO_ROUTE,)], "route string")
+    """Short and full names of the six decoders' routes and of 'none'."""
+    return spark.createDataFrame([*fd.ROUTES, (fd.NO_ROUTE, fd.NO_ROUTE)], "route string, topic string")
 
 
 def complete_accounting(spark, counts: DataFrame) -> DataFrame:
-    """Accounting with a row for every route, zero counts included."""
+    """Accounting with a row for every route under its full name, zero counts included."""
     names = all_routes(spark)
-    joined = names.join(F.broadcast(counts), on="route", how="left")
+    joined = names.join(counts, on="route", how="left")
     return joined.select(
-        "route",
+        F.col("topic").alias("route"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "written", "rejected", "dropped")],
     )

@@ -1,9 +1,7 @@
-"""Loading stored tables and sizing the small ones.
+"""Loading stored tables, and folders for what jobs write.
 
 All tables are Parquet files or folders named ``<name>.parquet`` under one
-base folder. Rule tables (inventory, alarm rules, service levels, ports,
-playbook) are small by design, but a join only broadcasts them after a
-count proves it: ``small_side`` falls back to a shuffled join otherwise.
+base folder.
 """
 
 from __future__ import annotations
@@ -11,10 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def table_path(base: str, name: str) -> str:
@@ -26,13 +20,10 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows, so it stays cheap on a side
-    that turns out to be large; such a side is joined by shuffle instead."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the storage it names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -1,22 +1,21 @@
 """Continuous ingest from the bus.
 
-One reader per job, replays removed with event-time bounded state (copies of
-a record share its bus timestamp, so the state for a record can be dropped
-once the watermark passes it), then ``foreachBatch`` decodes the batch and
-writes each table and the quarantine idempotently by batch id. The
-checkpoint makes a restart resume after the last committed batch.
+Each micro-batch keeps the records no earlier batch has had, however late they
+arrive, decodes them and writes tables and quarantine idempotently by batch id.
+The checkpoint makes a restart resume after the last committed batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corescope.sources import bus
 from corescope.sources import feed as fd
-from corescope.streaming.sinks import run_to_completion, write_batch
+from corescope.streaming.sinks import new_records, note_records, run_to_completion, write_batch
 
 ROUTE_COLUMNS = {
     "metrics": fd.METRIC_COLUMNS,
@@ -26,20 +25,14 @@ ROUTE_COLUMNS = {
     "flows": fd.FLOW_COLUMNS,
     "gtp": fd.GTP_COLUMNS,
 }
-# Column holding the time that decides a row's day partition.
 # JSON lines keep timestamps to the microsecond and write NULL fields.
 JSON_LINE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Column holding the time that decides a row's day partition.
 DAY_COLUMN = {"metrics": "timestamp", "sessions": "timestamp", "logs": "timestamp", "syslog": "timestamp",
               "flows": "first_seen", "gtp": "timestamp"}
 
 
-def deduplicated_stream(feed: DataFrame, allowance: str = "1 hour") -> DataFrame:
-    """Drop replayed records (same topic, partition, offset) from a bus stream,
-    keeping state only for ``allowance`` of bus time."""
-    return feed.withWatermark("timestamp", allowance).dropDuplicates(fd.RECORD_KEY + ["timestamp"])
-
-
 def decode_batch(batch: DataFrame, route: str, app_ports: DataFrame | None = None) -> DataFrame:
     """Decode one route of an already deduplicated batch."""
     d = fd.decode_route(batch, route, dedup=False)
@@ -48,15 +41,35 @@ def decode_batch(batch: DataFrame, route: str, app_ports: DataFrame | None = Non
     return d
 
 
-def write_route(decoded: DataFrame, route: str, table: str, batch_id: int) -> None:
-    write_batch(fd.written(decoded, ROUTE_COLUMNS[route]), table, batch_id, DAY_COLUMN[route])
+def write_route(decoded: DataFrame, route: str, table: str, batch_id: int, extra: Sequence[str] = ()) -> None:
+    write_batch(fd.written(decoded, [*ROUTE_COLUMNS[route], *extra]), table, batch_id, DAY_COLUMN[route])
 
 
-def write_quarantine(decoded: DataFrame, path: str, batch_id: int) -> None:
-    rejected = decoded.where(F.col("outcome") == "rejected").select(
+def rejects(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("outcome") == "rejected").select(
         *fd.RECORD_KEY, "route", F.col("bus_ts").alias("timestamp"), "reason", F.col("rejected_value").alias("value")
     )
-    write_batch(rejected, path, batch_id, "timestamp")
+
+
+def records_of(table: str) -> str:
+    """Folder with the keys of the records that went into ``table``."""
+    return table.rstrip("/") + "-records"
+
+
+def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], records: str, checkpoint: str, available_now: bool):
+    """Pass the new records of every micro-batch to ``handle`` and note them."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        new = new_records(batch, records, batch_id).persist()
+        try:
+            handle(new, batch_id)
+            note_records(new, records, batch_id)
+        finally:
+            new.unpersist()
+
+    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_route_ingest(
@@ -68,25 +81,28 @@ def start_route_ingest(
     checkpoint: str,
     app_ports: DataFrame | None = None,
     available_now: bool = True,
+    extra: Sequence[str] = (),
+    max_files: int | None = None,
 ):
-    """Start the continuous job of one route: bus -> decode -> table + quarantine."""
-    stream = deduplicated_stream(fd.read_feed_stream(spark, feed_path).where(fd.route_predicate(route)))
+    """Start the continuous job of one route: bus -> decode -> table + quarantine.
+    ``extra`` names further decoded columns to store."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_batch(batch, route, app_ports).persist()
-        try:
-            write_route(decoded, route, table, batch_id)
-            write_quarantine(decoded, quarantine, batch_id)
-        finally:
-            decoded.unpersist()
+    def handle(new: DataFrame, batch_id: int) -> None:
+        decoded = decode_batch(new, route, app_ports)
+        write_route(decoded, route, table, batch_id, extra)
+        write_batch(rejects(decoded), quarantine, batch_id, "timestamp")
+
+    stream = fd.read_feed_stream(spark, feed_path, max_files).where(fd.route_predicate(route))
+    return _start(stream, handle, records_of(table), checkpoint, available_now)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
 
+def run_route_ingest(spark, feed_path, route, table, quarantine, checkpoint, app_ports=None, **options) -> None:
+    run_to_completion(start_route_ingest(spark, feed_path, route, table, quarantine, checkpoint, app_ports, **options))
 
-def run_route_ingest(spark, feed_path, route, table, quarantine, checkpoint, app_ports=None) -> None:
-    run_to_completion(start_route_ingest(spark, feed_path, route, table, quarantine, checkpoint, app_ports))
+
+def _print_all(df: DataFrame) -> None:
+    for line in df.toJSON().toLocalIterator():
+        print(line)
 
 
 def start_fanout_ingest(
@@ -97,49 +113,35 @@ def start_fanout_ingest(
     accounting: str,
     checkpoint: str,
     app_ports: DataFrame,
-    routes: Sequence[str] = tuple(n for n, _ in fd.ROUTES),
     test: bool = False,
     available_now: bool = True,
+    max_files: int | None = None,
 ):
-    """The continuous entry point: one read of the bus per micro-batch feeds all
-    six decoders; each writes its table, rejects go to the quarantine, and
-    per-route counts (records, written, rejected, dropped) go to the
-    accounting table. In test mode rows are printed instead of stored."""
-    stream = deduplicated_stream(fd.read_feed_stream(spark, feed_path))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        cached = []
+    """The continuous entry point: one read of the bus per micro-batch feeds the
+    decoders of all routes in ``tables``; each writes its table, rejects go to
+    one quarantine, and per-route counts (records, written, rejected, dropped)
+    go to the accounting table. In test mode all rows are printed instead."""
+
+    def handle(new: DataFrame, batch_id: int) -> None:
+        decoded = {route: decode_batch(new, route, app_ports).persist() for route in tables}
+        unrouted = new.where(fd.route_column().isNull()).select(F.lit(fd.NO_ROUTE).alias("route"), F.lit("dropped").alias("outcome"))
+        outcomes = reduce(DataFrame.unionByName, [d.select("route", "outcome") for d in decoded.values()], unrouted)
+        rejected = reduce(DataFrame.unionByName, map(rejects, decoded.values()))
         try:
-            outcomes = []
-            for route in routes:
-                decoded = decode_batch(batch, route, app_ports).persist()
-                cached.append(decoded)
-                outcomes.append(decoded.select("route", "outcome"))
-                if test:
-                    fd.written(decoded, ROUTE_COLUMNS[route]).show(5, truncate=80)
-                else:
-                    write_route(decoded, route, tables[route], batch_id)
-                    write_quarantine(decoded, quarantine, batch_id)
-            unrouted = batch.where(fd.route_column().isNull()).select(
-                F.lit(fd.NO_ROUTE).alias("route"), F.lit("dropped").alias("outcome")
-            )
-            all_outcomes = outcomes[0]
-            for o in outcomes[1:] + [unrouted]:
-                all_outcomes = all_outcomes.unionByName(o)
-            counts = bus.route_accounting(all_outcomes)
             if test:
-                counts.show(truncate=False)
-            else:
-                write_batch(counts, accounting, batch_id, None)
+                for route, rows in decoded.items():
+                    _print_all(fd.written(rows, ROUTE_COLUMNS[route]))
+                _print_all(rejected)
+                return
+            for route, rows in decoded.items():
+                write_route(rows, route, tables[route], batch_id)
+            write_batch(rejected, quarantine, batch_id, "timestamp")
+            write_batch(bus.route_accounting(outcomes), accounting, batch_id, None)
         finally:
-            for d in cached:
-                d.unpersist()
-            batch.unpersist()
+            for rows in decoded.values():
+                rows.unpersist()
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(fd.read_feed_stream(spark, feed_path, max_files), handle, records_of(accounting), checkpoint, available_now)
 
 
 def start_text_export(
@@ -149,13 +151,23 @@ def start_text_export(
     checkpoint: str,
     names=fd.MONITORED_CONTAINERS,
     available_now: bool = True,
+    max_files: int | None = None,
 ):
     """Listed containers' flattened samples written as one JSON text line each.
-    The file sink's commit log makes a restart add no duplicate lines."""
-    stream = deduplicated_stream(fd.read_feed_stream(spark, feed_path).where(fd.route_predicate("metrics")))
-    decoded = fd.decode_route(stream, "metrics", names, dedup=False)
-    rows = bus.node_metrics(decoded, names)
-    lines = rows.select(F.to_json(F.struct(*rows.columns), JSON_LINE_OPTIONS).alias("value"))
-    writer = lines.writeStream.format("text").option("path", folder).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    A retried batch replaces its own lines."""
+
+    def handle(new: DataFrame, batch_id: int) -> None:
+        rows = bus.node_metrics(fd.decode_route(new, "metrics", names, dedup=False), names)
+        lines = rows.select(F.to_json(F.struct(*rows.columns), JSON_LINE_OPTIONS).alias("value"), F.lit(batch_id).alias("batch_id"))
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(folder)
+
+    stream = fd.read_feed_stream(spark, feed_path, max_files).where(fd.route_predicate("metrics"))
+    return _start(stream, handle, records_of(folder), checkpoint, available_now)
+
+
+def start_stream_dedup(spark: SparkSession, feed_path: str, folder: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
+    """Pass each bus record's first arrival and drop its repeats."""
+    return _start(
+        fd.read_feed_stream(spark, feed_path, max_files), lambda new, batch_id: write_batch(new, folder, batch_id),
+        records_of(folder), checkpoint, available_now,
+    )

@@ -9,10 +9,14 @@ folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import utc_day
+from corescope.sources.feed import RECORD_KEY
+from corescope.sources.tables import exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, day_col: str | None = "timestamp") -> None:
@@ -27,14 +31,33 @@ def write_batch(df: DataFrame, path: str, batch_id: int, day_col: str | None = "
     )
 
 
+def new_records(batch: DataFrame, records: str, batch_id: int) -> DataFrame:
+    """The records of a micro-batch that no other batch has noted in
+    ``records``, each once.
+
+    Copies of a record share its bus timestamp, so only the noted keys of the
+    batch's own days are read. What this batch noted itself before a failure
+    does not count. Days older than any replay may be deleted from
+    ``records``; no record is turned away for being late."""
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(RECORD_KEY)
+    if not exists(spark, records):
+        return once
+    days = [row[0] for row in batch.select(utc_day(F.col("timestamp"))).distinct().collect()]
+    noted = spark.read.parquet(records).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+    return once.join(noted.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
+
+def note_records(new: DataFrame, records: str, batch_id: int) -> None:
+    """Note the keys of a batch's records for ``new_records``."""
+    write_batch(new.select(*RECORD_KEY, "timestamp"), records, batch_id)
+
+
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A table written by ``write_batch``; empty when no batch wrote rows."""
-    try:
+    if schema is None:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -51,3 +74,38 @@ def run_to_completion(query) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+#: Later than any event: a row of this time makes the watermark pass everything.
+END_OF_INPUT = "9999-01-01 00:00:00"
+
+
+def run_to_end(
+    spark: SparkSession, rows: DataFrame, ts: str, lateness: str, job: Callable[[DataFrame], DataFrame], work: str
+) -> DataFrame:
+    """Run ``job`` over a stream whose input is complete and return its table,
+    kept with all else under ``work``.
+
+    Results are final once the watermark passes them. When all rows are read, a
+    mark of END_OF_INPUT joins the stream and the job goes on from its
+    checkpoint, which releases what is still held. The mark itself is no input
+    of the job. On a live bus there is no mark."""
+    empty = spark.createDataFrame([], rows.schema)
+    empty.write.parquet(work + "/marks")
+    marks = spark.readStream.schema(rows.schema).parquet(work + "/marks")
+    stream = rows.unionByName(marks).withWatermark(ts, lateness)
+    out = job(stream.where(F.col(ts) < F.lit(END_OF_INPUT).cast("timestamp")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, work + "/table", batch_id, None)
+
+    def run() -> None:
+        writer = out.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", work + "/checkpoint")
+        run_to_completion(writer.trigger(availableNow=True).start())
+
+    run()
+    mark = [F.lit(END_OF_INPUT if f.name == ts else None).cast(f.dataType).alias(f.name) for f in rows.schema]
+    spark.range(1).select(*mark).write.mode("append").parquet(work + "/marks")
+    run()
+    schema = out.withColumns({"day": F.lit(None).cast("date"), "batch_id": F.lit(0)}).schema
+    return read_table(spark, work + "/table", schema).drop("day", "batch_id")

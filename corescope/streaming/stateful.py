@@ -1,16 +1,12 @@
-"""Keyed, event-time ordered state for live alarms, anomaly scores and incidents.
+"""Keyed, event-time ordered state for live alarms and anomaly scores.
 
-Rows of a key arrive out of order. Each key's state buffers rows until the
-watermark passes them, then feeds them in (time, partition, offset) order to
-a small per-key processor (rates and damping, a rolling baseline, or gap
-sessions). Results of released rows are final. Results for rows still
-buffered are emitted as a provisional tail, tagged with the key's emission
-sequence number; a newer emission of the key supersedes the older tail. The
-final table is therefore: every final row, plus the latest provisional tail
-of each key, which also covers keys still open when the input ends.
+Rows of a key arrive out of order. Each key's state holds rows until the
+watermark passes them, then feeds them in (time, partition, offset) order to a
+small per-key processor (rates and damping, or a rolling baseline). Every result
+is final and emitted once. A key that has been quiet for long is forgotten.
 
 Rows older than the watermark when they arrive are late and are dropped. The
-buffer of a key holds at most the lateness allowance of its rows.
+state of a key holds at most the lateness allowance of its rows.
 """
 
 from __future__ import annotations
@@ -25,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = "buffer string, proc string, seq bigint"
-TAIL_COLUMNS = "provisional boolean, seq bigint"
+STATE_SCHEMA = "buffer string, proc string, last_us bigint"
+#: A key without rows for so long starts anew when it returns.
+IDLE_SECONDS = 86_400
 
 
 def _micros(ts) -> int | None:
@@ -35,6 +32,13 @@ def _micros(ts) -> int | None:
     return int(ts)
 
 
+def _plain(value):
+    """A value that JSON can hold; missing values become None."""
+    if value is None or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
+        return None
+    return value.item() if hasattr(value, "item") else value
+
+
 def keyed_ordered(
     df: DataFrame,
     keys: list[str],
@@ -43,80 +47,50 @@ def keyed_ordered(
     value_cols: list[str],
     processor: Callable[[], "Processor"],
     out_schema: str,
+    idle_seconds: float = IDLE_SECONDS,
 ) -> DataFrame:
     """Run ``processor`` per key over rows released in event-time order.
-
-    ``out_schema`` lists the processor's output columns; ``provisional`` and
-    ``seq`` are appended. A row with all output columns NULL but ``seq`` is a
-    marker that the key emitted (possibly an empty tail)."""
+    ``out_schema`` lists the processor's output columns after the keys."""
     cols = ["_ts_us"] + tie_cols + value_cols
+    idle_us = int(idle_seconds * 1e6)
+    names = keys + [c.strip().split(" ")[0] for c in out_schema.split(",")]
     # Event time travels as epoch microseconds, independent of time zones; the
     # watermarked column itself stays in place for the event-time timeout.
     df = df.withColumn("_ts_us", F.unix_micros(F.col(ts_col)))
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        proc, buffer, last_us = processor(), [], 0
         if state.exists:
-            buf_json, proc_json, seq = state.get
-            buffer = json.loads(buf_json)
-            proc = processor().load(proc_json)
-        else:
-            buffer, proc, seq = [], processor(), 0
+            buffer_json, proc_json, last_us = state.get
+            buffer, proc = json.loads(buffer_json), proc.load(proc_json)
         watermark_us = state.getCurrentWatermarkMs() * 1000
         if not state.hasTimedOut:
             for pdf in pdfs:
                 for row in pdf[cols].itertuples(index=False):
                     t = _micros(row[0])
-                    if t is None or (watermark_us > 0 and t <= watermark_us):
-                        continue
-                    buffer.append([t] + [None if (isinstance(v, float) and math.isnan(v)) or v is None or v is pd.NaT else (v.item() if hasattr(v, "item") else v) for v in row[1:]])
+                    if t is not None and (watermark_us <= 0 or t > watermark_us):
+                        buffer.append([t, *map(_plain, row[1:])])
         buffer.sort(key=lambda r: tuple((x is None, x) for x in r[: 1 + len(tie_cols)]))
-        ready = [r for r in buffer if watermark_us > 0 and r[0] <= watermark_us]
-        pending = [r for r in buffer if not (watermark_us > 0 and r[0] <= watermark_us)]
-        out = []
-        for r in ready:
-            out += [o + [False] for o in proc.feed(r)]
-        seq += 1
-        shadow = processor().load(proc.dump())
-        tail = []
-        for r in pending:
-            tail += shadow.feed(r)
-        tail += shadow.flush()
-        out += [o + [True] for o in tail]
-        width = len(out_schema.split(","))
-        out.append([None] * width + [True])
-        if pending:
-            state.update((json.dumps(pending), proc.dump(), seq))
-            state.setTimeoutTimestamp(max(pending[0][0] // 1000, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.update(("[]", proc.dump(), seq))
-        key_vals = list(key)
-        rows = [key_vals + o[:-1] + [o[-1], seq] for o in out]
-        names = keys + [c.strip().split(" ")[0] for c in out_schema.split(",")] + ["provisional", "seq"]
-        yield pd.DataFrame(rows, columns=names)
+        released = sum(r[0] <= watermark_us for r in buffer) if watermark_us > 0 else 0
+        out = [list(key) + o for r in buffer[:released] for o in proc.feed(r)]
+        waiting = buffer[released:]
+        last_us = max([last_us, *(r[0] for r in buffer[-1:])])
+        due_us = waiting[0][0] if waiting else last_us + idle_us
+        if waiting or due_us > watermark_us:
+            state.update((json.dumps(waiting), proc.dump(), last_us))
+            state.setTimeoutTimestamp(max(due_us // 1000, state.getCurrentWatermarkMs()) + 1)
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(out, columns=names)
 
     key_schema = ", ".join(f"{k} {t}" for k, t in df.select(*keys).dtypes)
-    schema = f"{key_schema}, {out_schema}, {TAIL_COLUMNS}"
     return df.groupBy(*keys).applyInPandasWithState(
-        fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        fn, f"{key_schema}, {out_schema}", STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
-def settle(rows: DataFrame, keys: list[str], marker_col: str) -> DataFrame:
-    """Final rows plus the latest provisional tail of each key."""
-    latest = rows.groupBy(*keys).agg(F.max("seq").alias("_last"))
-    r = rows.alias("r")
-    l = latest.alias("l")
-    on = None
-    for k in keys:
-        c = F.col("r." + k).eqNullSafe(F.col("l." + k))
-        on = c if on is None else on & c
-    j = r.join(l, on, "left")
-    keep = (~F.col("r.provisional")) | (F.col("r.seq") == F.col("l._last"))
-    return j.where(keep & F.col("r." + marker_col).isNotNull()).select("r.*").drop("provisional", "seq")
-
-
 # ---------------------------------------------------------------------------
-# Processors: feed(row) -> list of output rows; flush() -> rows for open state
+# Processors: feed(row) -> list of output rows
 # ---------------------------------------------------------------------------
 
 
@@ -128,9 +102,6 @@ class Processor:
         self.__dict__.update(json.loads(text))
         return self
 
-    def flush(self) -> list:
-        return []
-
 
 def _delta(cur, prev):
     if cur is None or prev is None:
@@ -226,31 +197,3 @@ class AnomalyProcessor(Processor):
         self.history = (h + [value])[-self.lookback:]
         flagged = score is not None and abs(score) > self.z
         return [[topic, partition, offset, ts, value, score, flagged]]
-
-
-class IncidentProcessor(Processor):
-    """Gap sessions of one (node, kind, signature). Row: [ts_us, severity]."""
-
-    gap_us: int = 600_000_000
-
-    def __init__(self):
-        self.open = None
-
-    def _row(self):
-        first, last, n, sev = self.open
-        return [first, last, n, sev]
-
-    def feed(self, r):
-        ts, sev = r
-        out = []
-        if self.open is not None and ts - self.open[1] <= self.gap_us:
-            first, last, n, worst = self.open
-            self.open = [first, max(last, ts), n + 1, sev if worst is None else (worst if sev is None else min(worst, sev))]
-        else:
-            if self.open is not None:
-                out.append(self._row())
-            self.open = [ts, ts, 1, sev]
-        return out
-
-    def flush(self):
-        return [self._row()] if self.open is not None else []
