@@ -130,7 +130,7 @@ def fit(docs: DataFrame, of_each: int = SAMPLE_OF_EACH) -> Filters:
         docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
         .withColumn("at", F.row_number().over(order)).where(F.col("at") <= of_each).select("doc_id", "lang").distinct()
     )
-    sample = docs.select("doc_id", "text").join(some, "doc_id").select("lang", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("lang", "text")
     size = some.groupBy("lang").agg(F.count("*").alias("docs"))
     grams = (
         sample.mapInArrow(counted, "lang string, gram long, n long")
