@@ -122,10 +122,24 @@ def greedy_search(x: np.ndarray, united: np.ndarray, starts: np.ndarray, queries
         found[active], score[active], done[active] = (np.take_along_axis(v, best, 1) for v in (all_found, all_scores, all_done))
 
 
+def _stars(links: np.ndarray, n: int) -> np.ndarray:
+    """Each of ``n`` rows that ``links`` connect to a smaller one, with the smallest."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        np.minimum.at(root, links[:, 0], before[links[:, 1]])
+        np.minimum.at(root, links[:, 1], before[links[:, 0]])
+        root = root[root]
+        if (root == before).all():
+            moved = np.flatnonzero(root != np.arange(n))
+            return np.stack([moved, root[moved]], axis=1)
+
+
 def region_links(x: np.ndarray) -> np.ndarray:
-    """Pairs of rows of ``x`` (unit vectors) that connect what lies in range."""
+    """Pairs of rows of ``x`` (unit vectors) that connect what lies in range,
+    fewer than there are rows."""
     if len(x) <= SHARD // 4:
-        return np.stack(np.nonzero(np.triu(x @ x.T >= MIN_COSINE, 1)), axis=1)
+        return _stars(np.argwhere(np.triu(x @ x.T >= MIN_COSINE, 1)), len(x))
     flat = x.astype(np.float32)
     united, starts = build_graph(flat)
     audited = np.linspace(0, len(x) - 1, AUDITED).astype(int)
@@ -142,11 +156,10 @@ def region_links(x: np.ndarray) -> np.ndarray:
                 pairs.append(np.stack([np.repeat(part, close.sum(axis=1)), found[close]], axis=1))
                 wider.append(part[close.all(axis=1)])
             queries, width = np.concatenate(wider), 4 * width
-        links = np.concatenate(pairs)
         hits = np.isin(truth @ [len(x), 1], np.concatenate(pairs[1:]) @ [len(x), 1])
         countable = np.bincount(truth[:, 0], minlength=len(x))[truth[:, 0]] < beam  # a beam can't hold more
         if hits[countable].sum() >= MIN_RECALL * countable.sum() or beam >= len(x):
-            return links[links[:, 0] != links[:, 1]]
+            return _stars(np.concatenate(pairs), len(x))
         beam *= 2
 
 

@@ -54,11 +54,12 @@ def test_matches_all_pairs(spark, monkeypatch, region, block):
 def test_graph_finds_links_of_a_large_region():
     x = np.array([r[1] for r in some_rows(3000, 24, 2)])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    truth = np.argwhere(np.triu(x @ x.T >= eg.MIN_COSINE, 1))
-    links = eg.region_links(x)
-    assert ((x[links[:, 0]] * x[links[:, 1]]).sum(axis=1) >= eg.MIN_COSINE - 1e-12).all()
-    root = components_of_all_pairs(range(len(x)), None, links.tolist())
-    assert sum(root[a] == root[b] for a, b in truth.tolist()) >= 0.99 * len(truth)
+    truth = np.argwhere(np.triu(x @ x.T >= eg.MIN_COSINE, 1)).tolist()
+    links = eg.region_links(x).tolist()
+    assert len(links) < len(x)
+    want, got = (components_of_all_pairs(range(len(x)), None, pairs) for pairs in (truth, links))
+    assert all(want[a] == want[b] for a, b in links)
+    assert sum(got[a] == got[b] for a, b in truth) >= 0.99 * len(truth)
 
 
 def test_repeated_rows_and_no_rows(spark):
