@@ -15,6 +15,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -29,14 +30,23 @@ def parse_json_payload(value: Column, schema: T.StructType) -> Column:
 
 def not_json_object(value: Column, parsed: Column) -> Column:
     """True when the text is NULL, not valid JSON, or valid JSON that is not an
-    object. The second parse only runs on the rare rows flagged corrupt."""
+    object. The parser stops behind an object's last brace, so text after it is
+    looked for apart. The second parse only runs on the rare rows flagged corrupt."""
     return (
         value.isNull()
         | parsed.isNull()
+        | ~F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
         | (parsed[CORRUPT_FIELD].isNotNull() & F.json_object_keys(value).isNull())
     )
 
 
+def is_text(value: Column, name: str) -> Column:
+    """True when the field ``name`` of a JSON object is a text. The parser also
+    turns numbers and objects into text, so the raw value decides. Inside a text
+    a quote is escaped, so the pattern only fits a real field."""
+    return value.rlike(f'"{name}"\\s*:\\s*"')
+
+
 def has_bad_field(parsed: Column) -> Column:
     """True when some field of the schema held a value of the wrong kind."""
     return parsed[CORRUPT_FIELD].isNotNull()

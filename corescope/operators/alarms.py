@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import seconds_between
-from corescope.operators.ordered import DEFAULT_BUCKET_SECONDS, last_non_null, previous_in_order
+from corescope.operators.ordered import DEFAULT_BUCKET_SECONDS, last_non_null, numbered_in_order, previous_in_order
 from corescope.operators.timeseries import NANOS, SAMPLE_ORDER, SERIES, counter_deltas, per_second
 
 ALARM_COUNTERS = ["cpu_usage", "rx_errors", "tx_errors", "rx_dropped", "x_throttled_time", "x_mem_failcnt"]
@@ -101,19 +101,23 @@ def damped_alarms(breaches: DataFrame, hold_seconds: float = 60.0, bucket_second
     )
 
 
-def anomaly_scores(rates: DataFrame, lookback: int = 60, z: float = 3.0) -> DataFrame:
+def anomaly_scores(rates: DataFrame, lookback: int = 60, z: float = 3.0, block: int = 10_000) -> DataFrame:
     """Score each CPU sample against the mean and population deviation of the
     previous ``lookback`` samples of its own series (the current one
-    excluded); flag it when the absolute score exceeds ``z``."""
-    rows = rates.where(F.col("cpu_cores").isNotNull())
-    w = Window.partitionBy(*SERIES).orderBy(*SAMPLE_ORDER).rowsBetween(-lookback, -1)
+    excluded); flag it when the absolute score exceeds ``z``. Long series are
+    scored in blocks that begin with the last samples of the block before."""
+    rows = numbered_in_order(rates.where(F.col("cpu_cores").isNotNull()), SERIES, SAMPLE_ORDER, "_at")
+    own = F.floor((F.col("_at") - 1) / block)
+    leads = F.floor((F.col("_at") - 1 + lookback) / block)  # the last block that looks back on the row
+    rows = rows.withColumn("_own", own).withColumn("_block", F.explode(F.sequence(own, leads)))
+    w = Window.partitionBy(*SERIES, "_block").orderBy("_at").rowsBetween(-lookback, -1)
     scored = rows.select(
-        "topic", "partition", "offset", *SERIES, "timestamp",
+        "topic", "partition", "offset", *SERIES, "timestamp", "_own", "_block",
         F.col("cpu_cores").alias("value"),
         F.count(F.lit(1)).over(w).alias("_n"),
         F.avg("cpu_cores").over(w).alias("_mean"),
         F.stddev_pop("cpu_cores").over(w).alias("_sd"),
-    )
+    ).where("_own = _block")
     score = F.when((F.col("_n") >= lookback) & (F.col("_sd") > 0), (F.col("value") - F.col("_mean")) / F.col("_sd"))
     return scored.select(
         "topic", "partition", "offset", *SERIES, "timestamp", "value",

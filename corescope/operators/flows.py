@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import MICROS_PER_SECOND, floor_micros, utc_day, utc_hour
+from corescope.operators.ordered import equal_keys, percentiles
+from corescope.sources.tables import materialize
 
 
 def flow_sla_alarms(flows: DataFrame, app_ports: DataFrame) -> DataFrame:
@@ -25,8 +27,9 @@ def flow_sla_alarms(flows: DataFrame, app_ports: DataFrame) -> DataFrame:
 def attribute_flows(flows: DataFrame, leases: DataFrame) -> DataFrame:
     """Pair each flow with every lease that held its client address when the
     flow started: ip equal and first_seen in [valid_from, valid_to), open end
-    when valid_to is NULL. An equi-join on the address with a range filter;
-    adaptive execution splits addresses that carry a large share of flows."""
+    when valid_to is NULL. Flows meet the ended leases of their own day, and the
+    open ones of their address; adaptive execution splits addresses that carry
+    a large share of flows."""
     l = leases.select(
         F.col("ip").alias("_ip"), "imsi", "sst", "sd", "dnn", "valid_from", "valid_to", "lease_id"
     )
@@ -35,7 +38,11 @@ def attribute_flows(flows: DataFrame, leases: DataFrame) -> DataFrame:
         & (F.col("first_seen") >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col("first_seen") < F.col("valid_to")))
     )
-    return flows.join(l, cond, "inner").drop("_ip")
+    day, first, last = (utc_day(F.col(c)) for c in ("first_seen", "valid_from", "valid_to"))
+    ended = l.where("valid_to > valid_from").withColumn("_day", F.explode(F.sequence(first, last)))
+    return flows.join(ended, cond & (day == F.col("_day"))).drop("_ip", "_day").unionByName(
+        flows.join(l.where("valid_to is null"), cond).drop("_ip")
+    )
 
 
 def delivered_vs_plan(attributed: DataFrame, plans: DataFrame) -> DataFrame:
@@ -137,3 +144,15 @@ def lease_conflicts(leases: DataFrame, bucket_seconds: float = 86_400) -> DataFr
         F.col("b_from").alias("overlap_start"),
         F.least("a_to", "b_to").alias("overlap_end"),
     )
+
+
+def daily_summary(flows: DataFrame) -> DataFrame:
+    """Per application and UTC day: flows, bytes, and the 5th, 50th and 95th
+    percentile of throughput."""
+    rows = flows.select("application", utc_day(F.col("first_seen")).alias("day"), "bytes", "throughput_bps")
+    rows = materialize(rows, "daily-flows")
+    totals = rows.groupBy("application", "day").agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes")).alias("t")
+    spread = percentiles(rows, ["application", "day"], "throughput_bps", [0.05, 0.5, 0.95]).alias("p")
+    return totals.join(spread, equal_keys("t", "p", ["application", "day"]), "left").select(
+        "t.*", F.col("q0").alias("p5_bps"), F.col("q1").alias("p50_bps"), F.col("q2").alias("p95_bps")
+    )

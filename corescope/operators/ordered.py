@@ -10,11 +10,13 @@ holding one row per (series, bucket).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import floor_micros
+from corescope.sources.tables import materialize
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -27,6 +29,11 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
     return cond
 
 
+def equal_keys(left: str, right: str, keys: Sequence[str]) -> Column:
+    """Join condition on ``keys`` of two aliased tables; NULL equals NULL."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+
+
 def _bucketed(df: DataFrame, ts: str, bucket_seconds: float) -> DataFrame:
     return df.withColumn("_bucket", floor_micros(F.col(ts), bucket_seconds))
 
@@ -98,32 +105,35 @@ def last_non_null(
     )
 
 
-def select_ranks(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Sequence[tuple[int, int]],
-    partitions: int | None = None,
+def numbered_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, bucket_seconds: float = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """Exact order statistics per group without gathering a group in one task.
-
-    For each group of ``keys`` and each fraction ``num/den``, the smallest
-    value ``v`` such that at least ``num/den`` of the group's non-NULL values
-    are <= v, i.e. the value at rank ceil(num * n / den), computed in integer
-    arithmetic. Values are first counted per distinct value, then
-    range-partitioned; each task accumulates its own slice and a small table
-    of per-slice totals supplies the offsets.
-
-    Returns ``keys`` plus columns ``q0, q1, ...`` (one per fraction)."""
+    """Add ``out``: the position of each row in its series, from 1. ``order[0]``
+    must be a timestamp."""
     keys = list(keys)
-    spark = values.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    staged = _bucketed(df, order[0], bucket_seconds).withColumn("_rn", F.row_number().over(w))
+    sizes = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    s, b = staged.alias("_s"), before.alias("_b")
+    joined = s.join(b, equal_keys("_s", "_b", keys + ["_bucket"]))
+    return joined.select(*[F.col("_s." + c) for c in df.columns], (F.col("_s._rn") + F.col("_b._before")).alias(out))
+
+
+def _cumulated(values: DataFrame, keys: Sequence[str], value: str, partitions: int | None) -> DataFrame:
+    """``keys, _v, _g, _n`` for every distinct non-NULL value of a group: the
+    value, how many of the group's values are at most as large, and how many
+    there are. No group is gathered in one task: equal values are counted first,
+    the counts range-partitioned and stored with the number of their slice, each
+    slice summed up on its own and the slices joined by a small table of totals."""
+    keys = list(keys)
+    parts = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value)).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = counts.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value))
+    # stored once: a slice computed anew could have other borders
+    ranged = materialize(ranged.withColumn("_pid", F.spark_partition_id()), "rank-slices")
     w = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_cum", F.sum("_c").over(w))
     slices = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))
     ws = Window.partitionBy(*keys).orderBy("_pid")
     offsets = slices.select(
@@ -131,19 +141,45 @@ def select_ranks(
         F.coalesce(F.sum("_slice").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_slice").over(ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
-    l, o = local.alias("l"), offsets.alias("o")
-    on = F.col("l._pid") == F.col("o._pid")
-    for k in keys:
-        on = on & F.col("l." + k).eqNullSafe(F.col("o." + k))
-    cum = l.join(o, on).select(
+    l, o = ranged.withColumn("_cum", F.sum("_c").over(w)).alias("l"), offsets.alias("o")
+    return l.join(o, equal_keys("l", "o", ["_pid", *keys])).select(
         *[F.col("l." + k).alias(k) for k in keys], F.col("l." + value).alias("_v"),
         (F.col("l._cum") + F.col("o._off")).alias("_g"), F.col("o._n").alias("_n"),
     )
+
+
+def select_ranks(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[tuple[int, int]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact order statistics: for each group of ``keys`` and each fraction
+    ``num/den`` the smallest value ``v`` such that at least ``num/den`` of the
+    group's non-NULL values are <= v. Returns ``keys`` plus ``q0, q1, ...``."""
     aggs = []
     for i, (num, den) in enumerate(fractions):
-        target = F.floor((F.col("_n") * num + (den - 1)) / den)
-        target = F.greatest(target, F.lit(1))
+        target = F.greatest(F.floor((F.col("_n") * num + (den - 1)) / den), F.lit(1))
         aggs.append(F.min(F.when(F.col("_g") >= target, F.col("_v"))).alias(f"q{i}"))
-    if keys:
-        return cum.groupBy(*keys).agg(*aggs)
-    return cum.agg(*aggs)
+    return _cumulated(values, keys, value, partitions).groupBy(*keys).agg(*aggs)
+
+
+def percentiles(
+    values: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float], partitions: int | None = None
+) -> DataFrame:
+    """Exact percentiles, linearly interpolated between closest ranks, for each
+    group of ``keys``. Returns ``keys`` plus ``q0, q1, ...``."""
+    aggs = []
+    for i, fraction in enumerate(fractions):
+        place = (F.col("_n") - 1) * F.lit(float(fraction))
+        aggs += [
+            F.min(F.when(F.col("_g") > F.floor(place), F.col("_v"))).alias(f"_low{i}"),
+            F.min(F.when(F.col("_g") > F.ceil(place), F.col("_v"))).alias(f"_high{i}"),
+            F.max(place - F.floor(place)).alias(f"_part{i}"),
+        ]
+    found = _cumulated(values, keys, value, partitions).groupBy(*keys).agg(*aggs)
+    return found.select(*keys, *[
+        ((1 - F.col(f"_part{i}")) * F.col(f"_low{i}") + F.col(f"_part{i}") * F.col(f"_high{i}")).alias(f"q{i}")
+        for i in range(len(fractions))
+    ])

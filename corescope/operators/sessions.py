@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import utc_day, utc_hour
+from corescope.operators.ordered import equal_keys, last_non_null, percentiles
+from corescope.sources.tables import materialize
 
 
 def session_sla(sessions: DataFrame, service_levels: DataFrame) -> DataFrame:
@@ -35,21 +37,46 @@ def _ratio(num, den):
 
 def qoe_scorecard(sla_rows: DataFrame) -> DataFrame:
     """Per subscriber, service and UTC day: sessions, success ratio, median and
-    95th-percentile response time (interpolated) and breach ratio.
-
-    ``percentile`` keeps one count per distinct time value, so a subscriber
-    with a huge share of sessions costs memory in its distinct response
-    times (bounded by their microsecond resolution), not in its rows."""
-    rows = sla_rows.where(F.col("timestamp").isNotNull())
-    return rows.groupBy(
-        bare_imsi(F.col("imsi")).alias("imsi"), "service", utc_day(F.col("timestamp")).alias("day")
-    ).agg(
+    95th-percentile response time (interpolated) and breach ratio. A subscriber
+    with a large share of all sessions is spread over tasks."""
+    keys = ["imsi", "service", "day"]
+    rows = sla_rows.where(F.col("timestamp").isNotNull()).select(
+        bare_imsi(F.col("imsi")).alias("imsi"), "service", utc_day(F.col("timestamp")).alias("day"), "success", "breached", "time"
+    )
+    rows = materialize(rows, "scorecard-sessions")
+    totals = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sessions"),
         _ratio(F.count_if(F.col("success")), F.count("success")).alias("success_ratio"),
-        F.percentile("time", 0.5).alias("median_time"),
-        F.percentile("time", 0.95).alias("p95_time"),
         _ratio(F.count_if(F.col("breached")), F.count("breached")).alias("breach_ratio"),
+    ).alias("t")
+    times = percentiles(rows, keys, "time", [0.5, 0.95]).alias("p")
+    return totals.join(times, equal_keys("t", "p", keys), "left").select(
+        *[F.col("t." + k) for k in keys], "sessions", "success_ratio", F.col("q0").alias("median_time"), F.col("q1").alias("p95_time"), "breach_ratio"
+    )
+
+
+def tracking_area_quality(sla_rows: DataFrame, tunnels: DataFrame) -> DataFrame:
+    """Per tracking area and hour: sessions, subscribers, failures, breaches and
+    median response time. A session belongs to the area of its subscriber's
+    latest tunnel record up to then; without one, to none."""
+    record = ["partition", "offset", "topic"]
+    sessions = sla_rows.where(F.col("timestamp").isNotNull()).select(
+        bare_imsi(F.col("imsi")).alias("imsi"), "timestamp", F.lit(1).alias("kind"), *record,
+        F.lit(None).cast("int").alias("seen"), "success", "breached", "time",
+    )
+    located = tunnels.where("imsi is not null and tac is not null and timestamp is not null").select(
+        bare_imsi(F.col("imsi")).alias("imsi"), "timestamp", F.lit(0).alias("kind"), *record, F.col("tac").alias("seen")
     )
+    rows = last_non_null(
+        sessions.unionByName(located, allowMissingColumns=True), ["imsi"], ["timestamp", "kind", *record], "seen", "tac"
+    ).where("kind = 1").select("tac", utc_hour(F.col("timestamp")).alias("hour"), "imsi", "success", "breached", "time")
+    rows = materialize(rows, "located-sessions")
+    totals = rows.groupBy("tac", "hour").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("imsi").alias("subscribers"),
+        F.count_if(F.col("success") == F.lit(False)).alias("failed"), F.count_if("breached").alias("breached"),
+    ).alias("t")
+    times = percentiles(rows, ["tac", "hour"], "time", [0.5]).alias("p")
+    return totals.join(times, equal_keys("t", "p", ["tac", "hour"]), "left").select("t.*", F.col("q0").alias("median_time"))
 
 
 def approx_distinct_subscribers(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:

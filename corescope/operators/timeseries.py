@@ -151,3 +151,32 @@ def health_metrics(samples: DataFrame) -> DataFrame:
     return long.where(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "machine_name", "node", "ts", "metric", F.col("value").cast("bigint").alias("value")
     )
+
+
+def examples_per_minute(samples: DataFrame, sessions: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Training examples from live data: per machine, container and minute the
+    CPU load, memory, traffic and receive errors, next to the sessions that all
+    machines served in that minute and how many of them failed."""
+    minute = F.floor(F.unix_micros(F.col("timestamp")) / (60 * 1_000_000)) * 60
+    d = counter_deltas(samples, ["cpu_usage", "rx_bytes", "rx_errors"], bucket_seconds).withColumn("window_start", minute)
+
+    def rated(counter: str, value):
+        return F.when((F.col("dt") > 0) & F.col("d_" + counter).isNotNull(), value)
+
+    load = d.groupBy(*SERIES, "window_start").agg(
+        (F.sum(rated("cpu_usage", F.col("d_cpu_usage"))) / 1e9 / F.sum(rated("cpu_usage", F.col("dt")))).alias("cpu_cores"),
+        (F.avg("mem_usage") / 1e6).alias("mem_mb"),
+        (8 * F.sum(rated("rx_bytes", F.col("d_rx_bytes"))) / F.sum(rated("rx_bytes", F.col("dt"))) / 1e6).alias("rx_mbps"),
+        F.coalesce(F.sum(rated("rx_errors", F.col("d_rx_errors"))), F.lit(0)).cast("long").alias("rx_errors"),
+    ).where("cpu_cores is not null")
+    demand = sessions.withColumn("window_start", minute).groupBy("window_start").agg(
+        F.count(F.lit(1)).cast("double").alias("attempts"),
+        F.count_if(~F.col("code").between(200, 399)).cast("double").alias("failures"),
+    )
+    return load.join(demand, "window_start", "left").select(
+        F.xxhash64(*SERIES, "window_start").alias("example_id"), "window_start",
+        F.col("machine_name").alias("machine"), F.col("container_name").alias("container"),
+        F.floor(F.col("window_start") % 86_400 / 3600).cast("int").alias("hour"), "cpu_cores", "mem_mb", "rx_mbps", "rx_errors",
+        F.lit(None).cast("string").alias("slice"), F.coalesce("attempts", F.lit(0.0)).alias("attempts"),
+        F.coalesce("failures", F.lit(0.0)).alias("failures"),
+    )

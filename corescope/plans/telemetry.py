@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import seconds_between, utc_day
-from corescope.operators import alarms, capacity, correlate, faults, flows, logs, sessions, timeseries, tunnels
-from corescope.sources import bus
+from corescope.operators import alarms, capacity, correlate, faults, flows, logs, sessions, subscribers, timeseries, tunnels
+from corescope.sources import broker, bus
 from corescope.sources import feed as fd
 from corescope.sources import subscribers as subs
 from corescope.streaming.ingest import records_of
 from corescope.streaming.sinks import note_records
-from corescope.sources.tables import exists, load_table, materialize, table_path
+from corescope.sources.tables import exists, load_table, materialize, scratch_dir, table_path
 
 
 def _feed(spark, base):
@@ -51,14 +51,17 @@ def counter_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_container_summary(spark: SparkSession, base: str) -> DataFrame:
     """Samples, peak memory and bytes received per container and UTC day."""
-    return timeseries.daily_container_summary(_samples(spark, base))
+    samples = _samples(spark, base).select(*timeseries.SERIES, *timeseries.SAMPLE_ORDER, "mem_usage", "rx_bytes")
+    return timeseries.daily_container_summary(materialize(samples, "summary-samples"))
 
 
 def metrics_table(spark: SparkSession, base: str) -> DataFrame:
-    """The metrics table: one row per machine, container and sample time,
-    keeping the record that arrived last."""
-    rows = bus.container_metrics(_feed(spark, base), extra=True).select(*fd.METRIC_COLUMNS, "bus_ts")
-    return timeseries.latest_per_sample_time(rows)
+    """The metrics table after merging the stored bus into it: one row per
+    machine, container and sample time, keeping the record that arrived last."""
+    path = scratch_dir(spark, "metrics-table")
+    merge_metrics_table(spark, bus.container_metrics(_feed(spark, base), extra=True), path)
+    kept = [c for c in fd.METRIC_COLUMNS if c not in fd.RECORD_KEY]
+    return spark.read.parquet(path).select(*kept)
 
 
 def container_restarts(spark: SparkSession, base: str) -> DataFrame:
@@ -72,10 +75,10 @@ def sample_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metrics_backfill_day(spark: SparkSession, base: str, day: dt.date | str = "2026-11-02") -> DataFrame:
-    """Rows of the metrics ingest whose sample time falls on ``day`` (UTC),
-    rebuilt from the stored bus."""
-    d = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    return _samples(spark, base).where(utc_day(F.col("timestamp")) == F.lit(d))
+    """The partition of ``day`` (UTC) after its rerun from the stored bus."""
+    path = scratch_dir(spark, "metrics-by-day")
+    rerun_metrics_day(spark, base, path, str(day))
+    return spark.read.parquet(f"{path}/day={day}").select(*fd.METRIC_COLUMNS)
 
 
 # ---------------------------------------------------------------- alarms
@@ -87,7 +90,8 @@ def threshold_breaches(spark: SparkSession, base: str) -> DataFrame:
 
 def damped_alarms(spark: SparkSession, base: str, hold_seconds: float = 60) -> DataFrame:
     """Alarm raises and clears, ignoring flaps shorter than the hold time."""
-    breaches = materialize(threshold_breaches(spark, base), "threshold_breaches")
+    flags = threshold_breaches(spark, base).where("breached is not null")
+    breaches = materialize(flags.select(*timeseries.SERIES, *timeseries.SAMPLE_ORDER, "metric", "value", "breached"), "threshold_breaches")
     return alarms.damped_alarms(breaches, hold_seconds)
 
 
@@ -185,8 +189,10 @@ def log_signature_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_json(spark: SparkSession, base: str) -> DataFrame:
-    """Raw syslog lines re-published as JSON bus records."""
-    return logs.publish_json(_parsed_syslog(spark, base))
+    """Raw syslog lines re-published as JSON bus records, read back from the file sink."""
+    path = scratch_dir(spark, "published")
+    broker.publish(logs.publish_json(_parsed_syslog(spark, base)), path=path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- faults
@@ -217,14 +223,13 @@ def dependency_closure(spark: SparkSession, base: str) -> DataFrame:
 def root_causes(spark: SparkSession, base: str) -> DataFrame:
     """Each incident blamed on the furthest-upstream correlated incident."""
     inc = materialize(group_faults(spark, base), "incidents")
-    pairs = faults.correlate_faults(inc)
-    return faults.root_causes(inc, pairs, dependency_closure(spark, base))
+    return faults.root_causes(inc, dependency_closure(spark, base))
 
 
 def next_actions(spark: SparkSession, base: str) -> DataFrame:
     """Playbook action for each root-cause incident."""
     inc = materialize(group_faults(spark, base), "incidents")
-    causes = faults.root_causes(inc, faults.correlate_faults(inc), dependency_closure(spark, base))
+    causes = faults.root_causes(inc, dependency_closure(spark, base))
     return faults.next_actions(causes, inc, load_table(spark, base, "playbook"))
 
 
@@ -242,8 +247,9 @@ def gtp_failure_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_subscriber_profiles(spark: SparkSession, base: str) -> DataFrame:
-    """Current profile per subscriber from the provisioning history."""
-    return subs.current_profiles(load_table(spark, base, "subscribers"))
+    """The current-profile table after merging the provisioning history into it."""
+    state = materialize(subs.merge_profiles(None, load_table(spark, base, "subscribers")), "subscriber-profiles")
+    return subs.current_profiles(state)
 
 
 def subscriber_plans(spark: SparkSession, base: str) -> DataFrame:
@@ -269,6 +275,27 @@ def late_arrivals(spark: SparkSession, base: str, threshold_seconds: float = 300
     )
 
 
+def flow_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Flows, bytes and throughput percentiles per application and day."""
+    return flows.daily_summary(bus.flow_records(_feed(spark, base), load_table(spark, base, "app_ports")))
+
+
+def tracking_area_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Service quality per tracking area and hour."""
+    return sessions.tracking_area_quality(_sla(spark, base), bus.gtp_records(_feed(spark, base)))
+
+
+def subscriber_trace(spark: SparkSession, base: str) -> DataFrame:
+    """Everything known about each subscriber in time order."""
+    f = _feed(spark, base)
+    return subscribers.subscriber_trace(bus.sessions(f), bus.gtp_records(f), _attributed(spark, base), _parsed_nf(spark, base))
+
+
+def examples_from_telemetry(spark: SparkSession, base: str) -> DataFrame:
+    """Training examples rebuilt from the bus, one per container and minute."""
+    return timeseries.examples_per_minute(_samples(spark, base), bus.sessions(_feed(spark, base)))
+
+
 # ---------------------------------------------------------------- table maintenance
 
 def rerun_metrics_day(spark: SparkSession, base: str, table: str, day: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corescope.operators import features as fx
 from corescope.operators import models, validation
-from corescope.sources.tables import load_table, scratch_dir
+from corescope.sources.tables import load_table, materialize, scratch_dir
 
 
 def _examples(spark, base):
@@ -25,8 +25,10 @@ def write_examples_by_split(examples_split: DataFrame, path: str) -> None:
 
 
 def training_examples_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Example rows with their repeatable train/eval split."""
-    return _split(spark, base)
+    """Example rows with their repeatable train/eval split, stored as a folder for each."""
+    path = scratch_dir(spark, "examples")
+    write_examples_by_split(_split(spark, base), path)
+    return spark.read.parquet(path)
 
 
 def split_examples(spark: SparkSession, base: str) -> DataFrame:
@@ -126,9 +128,10 @@ def score_examples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evaluate_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    """Eval accuracy of the logistic model, overall and per container."""
-    trained, _, ex = _trained(spark, base, "linear")
-    return models.evaluate_accuracy(_eval_predictions(trained, ex))
+    """Eval accuracy of the logistic model, overall and per container, stored with the model."""
+    trained, path, ex = _trained(spark, base, "linear")
+    models.evaluate_accuracy(_eval_predictions(trained, ex)).write.parquet(path + "/evaluation")
+    return spark.read.parquet(path + "/evaluation")
 
 
 def validate_model(spark: SparkSession, base: str, publish: str | None = None) -> DataFrame:
@@ -145,8 +148,8 @@ def validate_model(spark: SparkSession, base: str, publish: str | None = None) -
 
 
 def profile_examples(spark: SparkSession, base: str) -> DataFrame:
-    """Statistics per split and column of the examples."""
-    return validation.profile(_split(spark, base), fx.KPI_COLUMNS)
+    """The stored statistics per split and column of the examples."""
+    return materialize(validation.profile(_split(spark, base), fx.KPI_COLUMNS), "statistics")
 
 
 def compare_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -154,14 +157,15 @@ def compare_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def infer_expectations(spark: SparkSession, base: str) -> DataFrame:
+    """The stored expectations that the train split sets for other data."""
     train = _split(spark, base).where(F.col("split") == "train")
-    return validation.infer_expectations(train, fx.KPI_COLUMNS)
+    return materialize(validation.infer_expectations(train, fx.KPI_COLUMNS), "expectations")
 
 
 def validate_examples(spark: SparkSession, base: str) -> DataFrame:
-    ex = _split(spark, base)
-    exp = validation.infer_expectations(ex.where(F.col("split") == "train"), fx.KPI_COLUMNS)
-    return validation.validate_examples(ex.where(F.col("split") == "eval").drop("split"), exp)
+    """Anomalies of the eval split against the stored expectations."""
+    evals = _split(spark, base).where(F.col("split") == "eval").drop("split")
+    return validation.validate_examples(evals, infer_expectations(spark, base))
 
 
 def anomaly_model_workflow(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corescope.functions.jsoncols import has_bad_field, not_json_object, parse_json_payload
+from corescope.functions.jsoncols import has_bad_field, is_text, not_json_object, parse_json_payload
 from corescope.functions.timecols import epoch_seconds_to_ts, parse_rfc3339
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -264,7 +264,9 @@ def _session_rules(p: Column, value: Column):
 
 
 def _log_rules(p: Column, value: Column):
-    reason = F.when(not_json_object(value, p), F.lit("not_object")).when(p["log"].isNull(), F.lit("invalid_field"))
+    reason = F.when(not_json_object(value, p), F.lit("not_object")).when(
+        p["log"].isNull() | ~is_text(value, "log"), F.lit("invalid_field")
+    )
     return reason, F.lit(False)
 
 
@@ -273,10 +275,9 @@ def _object_rules(p: Column, value: Column):
 
 
 def _flow_rules(p: Column, value: Column):
-    missing = None
+    missing = ~is_text(value, "8") | ~is_text(value, "12")
     for k in FLOW_REQUIRED:
-        c = p[k].isNull()
-        missing = c if missing is None else (missing | c)
+        missing |= p[k].isNull()
     reason = F.when(not_json_object(value, p), F.lit("not_object")).when(missing, F.lit("invalid_field"))
     return reason, F.lit(False)
 
@@ -441,8 +442,9 @@ def written(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     return decoded.where(F.col("outcome") == "written").select(*columns)
 
 
-def route_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0") -> DataFrame:
-    """Route and outcome of every distinct record, in one pass over the bus.
+def route_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0", dedup: bool = True) -> DataFrame:
+    """Route and outcome of every distinct record, in one pass over the bus;
+    without ``dedup`` of every copy.
 
     Each record parses only its own route's schema (conditional evaluation),
     and only narrow columns reach the shuffle that removes replays.
@@ -466,14 +468,15 @@ def route_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0"
         is_route = F.col("route") == F.lit(name)
         outcome = F.when(is_route, o).otherwise(outcome)
         reason = F.when(is_route, r).otherwise(reason)
-    return staged.select(
+    decided = staged.select(
         *RECORD_KEY,
         "bus_ts",
         "route",
         outcome.alias("outcome"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("rejected_value"),
-    ).dropDuplicates(RECORD_KEY)
+    )
+    return decided.dropDuplicates(RECORD_KEY) if dedup else decided
 
 
 # --------------------------------------------------------------------------

@@ -112,7 +112,19 @@ def test_routing_first_match_and_accounting(spark):
     assert routed == {"container-metrics-retry": "metrics", "ue-sessions": "sessions"}
     acc = {r.route: r for r in bus.complete_accounting(spark, bus.route_accounting(fd.route_outcomes(f))).collect()}
     assert len(acc) == 7
-    assert acc["sessions"].records == 1 and acc["sessions"].written == 1
-    assert acc["metrics"].rejected == 1 and acc["none"].dropped == 1
+    assert acc["ue-sessions"].records == 1 and acc["ue-sessions"].written == 1
+    assert acc["container-metrics"].rejected == 1 and acc["none"].dropped == 1
     for r in acc.values():
         assert r.records == r.written + r.rejected + r.dropped
+
+
+def test_wrong_kinds_are_rejected(spark):
+    flow = {"8": "192.0.2.1", "12": "10.0.0.5", "7": 53, "11": 40000, "1": 100, "2": 1, "22": 1793577600, "21": 1793577600, "4": 17}
+    cases = [
+        ("nf-logs", '{"log": 5}', "invalid_field"), ("nf-logs", '{"log": {"a": "x"}}', "invalid_field"), ("nf-logs", '{"log":"x"} junk', "not_object"),
+        ("nf-logs", '{"log" : "x"}\n', None), ("ip-flows", json.dumps({**flow, "8": 1921}), "invalid_field"), ("ip-flows", json.dumps(flow), None),
+        ("ue-sessions", '{"timestamp": 1, "response_time": "NaN"}', "invalid_field"), ("ue-sessions", '{"timestamp": 1, "response_time": 2}', None),
+    ]
+    rows = [(topic, 0, i, T0, None, value) for i, (topic, value, _) in enumerate(cases)]
+    found = {r.offset: r.reason for r in fd.route_outcomes(spark.createDataFrame(rows, fd.ENVELOPE_SCHEMA)).collect()}
+    assert [found[i] for i in range(len(cases))] == [reason for *_, reason in cases]

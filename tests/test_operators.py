@@ -83,7 +83,7 @@ def test_root_cause_upstream(spark):
     f = spark.createDataFrame(rows, "ts timestamp, node string, kind string, signature string, severity int")
     inc = faults.group_faults(f)
     closure = faults.dependency_closure(spark, containers)
-    causes = faults.root_causes(inc, faults.correlate_faults(inc), closure).collect()
+    causes = faults.root_causes(inc, closure).collect()
     assert {r.node: r.root_node for r in causes} == {"udm": "mongodb", "nrf": "mongodb", "mongodb": "mongodb"}
     depth = {r.node: r.depth for r in causes}
     assert depth == {"udm": 2, "nrf": 1, "mongodb": 0}
