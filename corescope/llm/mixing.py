@@ -132,4 +132,5 @@ def take_mix(docs: DataFrame) -> DataFrame:
     doc_id, or have none, are all taken as often as the most taken of them."""
     taken = mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("copies"))
     times = taken.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+    times = times.hint("merge")  # as large as the corpus
     return docs.alias("docs").join(times.alias("times"), F.col("docs.doc_id").eqNullSafe(F.col("times.id"))).select("docs.*")

@@ -216,6 +216,6 @@ def keep_one_of_each(docs: DataFrame, length: int = 3) -> DataFrame:
     smallest id of each class stays, once. Rows without an id can't be told
     apart, so they are not compared and stay."""
     found = near_duplicates(docs.where("doc_id is not null"), length)
-    ids = found.where("doc_id = component_id").select("doc_id").distinct()
+    ids = found.where("doc_id = component_id").select("doc_id").distinct().hint("merge")  # as large as the corpus
     kept = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id is null"))
