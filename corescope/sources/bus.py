@@ -130,9 +130,8 @@ def quarantine(feed: DataFrame) -> DataFrame:
     """Every distinct routed record its decoder rejects, with the raw value and
     the reason, so that nothing is lost silently."""
     return (
-        fd.route_outcomes(feed, dedup=False)
+        fd.route_outcomes(feed)  # a filter before its shuffle would parse every value twice
         .where(F.col("outcome") == "rejected")
-        .dropDuplicates(fd.RECORD_KEY)
         .select(*fd.RECORD_KEY, "route", F.col("bus_ts").alias("timestamp"), "reason",
                 F.col("rejected_value").alias("value"))
     )
