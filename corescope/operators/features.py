@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from corescope.functions.hashing import md5_fraction, md5_prefix
 from corescope.operators.ordered import select_ranks
@@ -95,10 +94,6 @@ def ratio_label(value: Column, base: Column, ratio: float = 0.2) -> Column:
     return F.when(~F.isnan(value) & ~F.isnan(base) & (value > F.lit(ratio) * base), F.lit(1)).otherwise(F.lit(0))
 
 
-def degraded_label(filled: DataFrame, ratio: float = 0.2) -> Column:
-    return ratio_label(F.col("failures").cast("double"), F.col("attempts").cast("double"), ratio).alias("label")
-
-
 def query_examples(examples: DataFrame, rate: float = 0.1, ratio: float = 0.2) -> DataFrame:
     """Sampled training rows with calendar features and the degraded label."""
     s = fill_missing(hash_sample(examples, rate), ["attempts", "failures"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corescope.functions.text import message_signature, nf_level_severity
-from corescope.functions.timecols import MICROS_PER_DAY, parse_rfc3339, utc_day, utc_hour
+from corescope.functions.timecols import MICROS_PER_DAY, parse_rfc3339, utc_hour
 
 # Colour codes: the ESC byte or the six characters \u001b, then '[' digits 'm'.
 COLOUR_CODE = r"(?:\x1b|\\u001b)\[[0-9]+m"

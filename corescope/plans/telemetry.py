@@ -64,14 +64,19 @@ def metrics_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select(*kept)
 
 
+def _latest_samples(spark, base):
+    rows = _samples(spark, base, extra=True).select(*fd.METRIC_COLUMNS, "bus_ts")
+    return timeseries.latest_per_sample_time(rows)
+
+
 def container_restarts(spark: SparkSession, base: str) -> DataFrame:
     """Restarts: samples whose CPU counter fell back."""
-    return timeseries.container_restarts(metrics_table(spark, base))
+    return timeseries.container_restarts(_latest_samples(spark, base))
 
 
 def sample_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Holes in each container's sample series."""
-    return timeseries.sample_gaps(metrics_table(spark, base))
+    return timeseries.sample_gaps(_latest_samples(spark, base))
 
 
 def metrics_backfill_day(spark: SparkSession, base: str, day: dt.date | str = "2026-11-02") -> DataFrame:
