@@ -27,4 +27,5 @@ def subscriber_trace(sessions: DataFrame, tunnels: DataFrame, attributed: DataFr
         rows(parsed_nf, "log", "log_time", F.explode(F.array_distinct(named))),
     ]
     trace = reduce(DataFrame.unionByName, parts).where("imsi is not null and ts is not null").dropDuplicates(["imsi", *record])
-    return numbered_in_order(trace, ["imsi"], ["ts", *record], "seq").withColumn("seq", F.col("seq").cast("long"))
+    numbered = numbered_in_order(trace, ["imsi"], ["ts", *record], "seq")
+    return numbered.select("imsi", F.col("seq").cast("long").alias("seq"), "ts", "source", *record)
