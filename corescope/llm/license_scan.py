@@ -1,8 +1,9 @@
 """Licences that texts state, recognised by their sentences.
 
-Sentences are reduced to plain words and looked up among the sentences that
-licences and licence notices are made of. What remains of a text is a sequence
-of sentence identifiers; ordered rules turn runs of them into licences."""
+A text is reduced to plain words, and the sentences that licences are made of
+are looked up at every word of it, as are notices, which name a licence. What
+remains of a text is a sequence of sentence identifiers; ordered rules turn runs
+of them into licences."""
 
 from __future__ import annotations
 
@@ -59,8 +60,10 @@ RULES = [
 #: Names that notices call licences by, besides their identifiers.
 NAMES = {
     "MIT": ["MIT License", "Expat License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0"],
+    "MPL-2.0": [
+        "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License v2.0",
+    ],
     "ISC": ["ISC License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Modified BSD License"],
@@ -72,16 +75,26 @@ NAMES = {
 for _name, _short, _versions in [("", "GPL", "23"), ("Lesser ", "LGPL", ["2.1", "3"]), ("Affero ", "AGPL", "3")]:
     for _v in _versions:
         _id = f"{_short}-{_v if '.' in _v else _v + '.0'}"
-        _full = f"GNU {_name}General Public License"
-        NAMES[_id] = [f"{_full}{a}{_v}{b}" for a in (", version ", " version ", " v") for b in ("", ".0")] + [f"{_short} v{_v}", f"{_short}v{_v}", f"{_short} {_v}"]
+        _full, _fsf = f"GNU {_name}General Public License", "as published by the Free Software Foundation"
+        _names = [_id] + [f"{_full}{a}{_v}{b}" for a in (" version ", " v", " ") for b in ("", ".0")]
+        _names += [f"{gnu}{_short}{a}{_v}{b}" for gnu in ("", "GNU ") for a in (" version ", " v", "v", " ") for b in ("", ".0")]
+        _names += [f"{_full} {_fsf}, {either}version {_v} of the License" for either in ("", "either ")]
+        NAMES[_id] = _names[1:]
+        NAMES[f"{_id}-only"] = [f"{n} only" for n in _names]
+        NAMES[f"{_id}-or-later"] = [f"{n} or {b}" for n in _names for b in ("later", "any later version", "(at your option) any later version")]
 _RIGHTS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
 for _parts in ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]:
     for _v in ["1.0", "2.0", "2.5", "3.0", "4.0"]:
         _full = f"Creative Commons {'-'.join(_RIGHTS[p] for p in _parts.split('-'))} {_v}"
         NAMES[f"CC-{_parts}-{_v}"] = [f"CC {_parts} {_v}", _full, f"{_full} International License", f"{_full} International"]
 
+#: Names that begin like a licence's and are none.
+OTHER_NAMES = ["MIT Press"]
+
 _WORD = re.compile(r"[^\W_]+")
-_END = re.compile(r"[.;!?](?=\s|$)|:(?=[ \t\r]*(?:\n|$))")
+#: Where a sentence ends, but not after the v of a version; and numbers of list items.
+_END = re.compile(r"(?<=\S)(?<!\bv)(?<!\bver)[.!?](?=\s|$)|(?<!version)\n[ \t]*\d{1,3}[.)](?=\s)")
+_SPDX = re.compile(r"spdx-license-identifier:[ \t]*([(\w][\w.+()-]*(?:[ \t]+(?:and|or|with)[ \t]+[(\w][\w.+()-]*)*)")
 
 
 def plain(text: str) -> str:
@@ -89,66 +102,50 @@ def plain(text: str) -> str:
     return " ".join(_WORD.findall(text.lower()))
 
 
-_KNOWN = {plain(text): name for name, text in SENTENCES.items() if "*" not in text}
-_OPEN = [
-    (re.compile(r"(?: \w+){1,12} ".join(map(plain, text.split("*")))), name) for name, text in SENTENCES.items() if "*" in text
-]
-_LICENCES = {plain(name): licence for licence, names in NAMES.items() for name in [licence, *names]}
-_NOTICE = re.compile(
-    r"(?:.* )?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?"
-    r"(?:conditions of )?(?:an? )?(.+?)(?: the license)?|spdx license identifier (.+)"
+_LICENCES = {plain(name): licence for licence, names in NAMES.items() for name in [licence, *names]} | dict.fromkeys(map(plain, OTHER_NAMES))
+_NAME = re.compile(rf" ({'|'.join(sorted(_LICENCES, key=len, reverse=True))})(?!\S)")
+#: What may stand between two names of one notice.
+_JOINT = re.compile(r"(?: licen[cs]es?)?(?: and| or){1,2}(?: the| an?)?(?!\S)")
+_NOTICE = (
+    r"(?:(?:licensed|released|distributed|published|available|provided) under|under the terms of|subject to|spdx license identifier)"
+    r"(?: (?:the|an?|terms|and|conditions|of|either|both))*"
 )
-_GNU = re.compile(
-    r".*under the terms of the gnu (|lesser |affero )general public license as published by the free software foundation "
-    r"(?:either )?version (2 1|2|3) of the license(| or at your option any later version)"
+_KNOWN = re.compile(
+    "(?<!\\S)(?:"
+    + "|".join(f"(?P<{name.replace('-', '_')}>{r'(?: \S+){1,12} '.join(map(plain, text.split('*')))})" for name, text in SENTENCES.items())
+    + rf"|(?P<notice>{_NOTICE}))(?!\S)"
 )
-#: Every known sentence holds one of these, so sentences without are passed over.
-SIGNS = ["licen", "copyright", "permi", "warrant", "public domain", "all rights", "d under ", "available under "]
-#: No known sentence is longer; a notice may have some words before it.
-MAX_WORDS = 90
-
-
-def sentence_id(words: str) -> str | None:
-    """Identifier of a known sentence, or of the licence that a notice names."""
-    words = re.sub(r"^(?:\d+|[a-d]) ", "", words)  # the number of a clause
-    if found := _KNOWN.get(words):
-        return found
-    for pattern, name in _OPEN:
-        if pattern.fullmatch(words):
-            return name
-    if found := _GNU.fullmatch(words):
-        kind, version, later = found.groups()
-        short = {"": "GPL", "lesser ": "LGPL", "affero ": "AGPL"}[kind]
-        return f"notice:{short}-{'2.1' if version == '2 1' else version + '.0'}" + ("-or-later" if later else "")
-    if found := _NOTICE.fullmatch(words):
-        licence = _LICENCES.get(found[1] or found[2])
-        return licence and f"notice:{licence}"
-    return None
+#: Every known sentence holds one of these, so texts without are passed over.
+SIGNS = ["licen", "permi", "copyright", "warrant", "redistribution", "endorse", "unencumbered", "reserved", "under", "subject"]
+
+
+def _split_expression(found: re.Match) -> str:
+    """A notice for each licence of an SPDX expression; exceptions to a licence are none."""
+    names = re.split(r"\s+(?:and|or)\s+", re.sub(r"\s+with\s+\S+", "", found[1]))
+    return "".join(f" spdx license identifier {name} . " for name in names)
 
 
 def sentence_ids(text: str) -> list[str]:
-    """Identifiers of the known sentences of a text in their order. A sentence
-    ends at a mark or at the end of a line, and may run over several lines."""
+    """Identifiers of the known sentences of a text in their order, and of the
+    licences that its notices name. Line breaks and marks don't matter, but a
+    name ends with its sentence."""
     low = text.lower()
     if not any(sign in low for sign in SIGNS):
         return []
-    found = []
-    for sentence in _END.split(text):
-        low = sentence.lower()
-        if not any(sign in low for sign in SIGNS):
+    low = re.sub(r"(?<=\d)\+", " or later ", _SPDX.sub(_split_expression, low))
+    words = " . ".join(map(plain, _END.split(low)))
+    found, at = [], 0
+    while known := _KNOWN.search(words, at):
+        at = known.end()
+        if known.lastgroup != "notice":
+            found.append(known.lastgroup.replace("_", "-"))
             continue
-        lines = [words for words in map(plain, sentence.split("\n")) if words]
-        at = 0
-        while at < len(lines):
-            words, best, stop = "", None, at
-            while stop < len(lines) and words.count(" ") < MAX_WORDS:
-                words = f"{words} {lines[stop]}".lstrip()
-                stop += 1
-                if name := sentence_id(words):
-                    best = (name, stop)
-            if best:
-                found.append(best[0])
-            at = best[1] if best else at + 1
+        joint = known
+        while joint and (name := _NAME.match(words, joint.end())):
+            at = name.end()
+            if licence := _LICENCES[name[1]]:
+                found.append(f"notice:{licence}")
+            joint = _JOINT.match(words, at)
     return found
 
 

@@ -30,6 +30,15 @@ the Free Software Foundation, either version 3 of the License, or
     (GPL, ["GPL-3.0-or-later"]), (GPL.replace("3", "2").replace(", or\n(at your option) any later version", ""), ["GPL-2.0"]),
     (BSD + MIT + "\nReleased under the MIT License.", ["BSD-2-Clause", "MIT"]),
     ("the licensed " * 20_000, []),
+    ("This project is licensed under the MIT License - see the LICENSE file for details", ["MIT"]),
+    ("/* SPDX-License-Identifier: GPL-2.0-only */", ["GPL-2.0-only"]),
+    ("# SPDX-License-Identifier: LGPL-2.1-or-later\nimport os", ["LGPL-2.1-or-later"]),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause", ["GPL-2.0-or-later", "BSD-3-Clause"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not", ["MPL-2.0"]),
+    ("Licensed under the MIT license or the GPL version 2 or later, at your choice", ["MIT", "GPL-2.0-or-later"]),
+    (GPL.replace("Foundation,", "Foundation;"), ["GPL-3.0-or-later"]),
+    ("1. Released under the GPL\n2. Published under the MIT Press imprint. Available under the GPL. 3 people wrote it.", []),
 ])
 def test_licences(text, want):
     assert ls.licences(ls.sentence_ids(text))[0] == want
