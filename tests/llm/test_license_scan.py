@@ -44,6 +44,13 @@ def test_licences(text, want):
     assert ls.licences(ls.sentence_ids(text))[0] == want
 
 
+@pytest.mark.parametrize("text, want", [
+    (MIT, ["MIT"]), (BSD, ["BSD-2-Clause"]), (BSD + f"3. {ls.SENTENCES['bsd-names'].replace('*', 'Example, Inc.', 1).replace('*', 'its')}.", ["BSD-3-Clause"]),
+])
+def test_line_breaks_do_not_matter(text, want):
+    assert ls.licences(ls.sentence_ids(" ".join(text.split())))[0] == want
+
+
 def test_names_and_sentences_are_found():
     for licence, names in ls.NAMES.items():
         for name in [licence, *names]:
