@@ -3,11 +3,12 @@
 Vectors of one label are dealt to regions small enough for one task. In a region
 a flat graph is built on overlapping shards: every vector keeps a pruned list of
 near and well spread neighbours in each of its shards, and the lists are united.
-Greedy searches from the shards' medoids then look up every vector, with a wider
-beam where all that was found lies in range, and again with a wider beam for all
-if a brute-force audit of some vectors shows that links were missed. What the
-found links connect is at last compared in full, so the returned numbers of links
-are exact within a component."""
+Greedy searches from the vector itself and the shards' medoids then look up every
+vector. Where all that was found lies in range, the vector is compared with its
+whole region. If a brute-force audit of some vectors shows that links were missed,
+the search is repeated with wider beams, and at last all vectors are compared. What
+the found links connect is compared in full, so the returned numbers of links are
+exact within a component."""
 
 from __future__ import annotations
 
@@ -31,7 +32,8 @@ SHARD, SHARDS_OF_EACH = 1000, 2
 #: Candidates and length of a neighbour list, and how much nearer a kept
 #: neighbour must be to a candidate to replace it.
 CANDIDATES, NEIGHBOURS, SPREAD = 40, 20, 1.2
-BEAM = 24
+#: Vectors that a search holds; the next counts where links were missed.
+BEAMS = 24, 48, 96
 #: Vectors of a region whose links are looked up by brute force, and the share of them to find.
 AUDITED, MIN_RECALL = 100, 0.99
 #: Vectors compared with each other in one task.
@@ -96,13 +98,14 @@ def build_graph(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def greedy_search(x: np.ndarray, united: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """The ``beam`` best vectors found for each query, -1 where there are fewer.
+    """The ``beam`` best vectors found for each query, itself among them, -1 where there are fewer.
     Each step looks at the neighbours of the best vector not yet looked from."""
     rows = np.arange(len(queries))
     seen = np.zeros((len(queries), len(x) + 1), bool)  # the last column takes the -1 of short lists
-    first = starts[_nearest(x[queries] @ x[starts].T, beam)]
+    first = starts[_nearest(x[queries] @ x[starts].T, beam - 1)]
     found = np.full((len(queries), beam), -1)
-    found[:, : first.shape[1]] = first
+    found[:, 0] = queries
+    found[:, 1 : first.shape[1] + 1] = np.where(first == queries[:, None], -1, first)
     score = np.where(found >= 0, np.einsum("qd,qbd->qb", x[queries], x[found]), -2)
     seen[rows[:, None], found] = seen[:, -1] = True
     done = found < 0
@@ -122,45 +125,59 @@ def greedy_search(x: np.ndarray, united: np.ndarray, starts: np.ndarray, queries
         found[active], score[active], done[active] = (np.take_along_axis(v, best, 1) for v in (all_found, all_scores, all_done))
 
 
-def _stars(links: np.ndarray, n: int) -> np.ndarray:
-    """Each of ``n`` rows that ``links`` connect to a smaller one, with the smallest."""
-    root = np.arange(n)
+def _roots(links: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The smallest row that ``links`` connect each row to, given the smallest known so far."""
     while True:
         before = root.copy()
-        np.minimum.at(root, links[:, 0], before[links[:, 1]])
-        np.minimum.at(root, links[:, 1], before[links[:, 0]])
+        low = np.minimum(before[links[:, 0]], before[links[:, 1]])
+        for end in (links[:, 0], links[:, 1]):
+            np.minimum.at(root, before[end], low)
         root = root[root]
         if (root == before).all():
-            moved = np.flatnonzero(root != np.arange(n))
-            return np.stack([moved, root[moved]], axis=1)
+            return root
+
+
+def _stars(root: np.ndarray) -> np.ndarray:
+    """Each row that is connected to a smaller one, with the smallest."""
+    moved = np.flatnonzero(root != np.arange(len(root)))
+    return np.stack([moved, root[moved]], axis=1)
+
+
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, -(-len(rows) // 256)) if len(rows) else []
+
+
+def _compared(x: np.ndarray, rows: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """``root`` after ``rows`` were compared with all of ``x``."""
+    for part in _parts(rows):
+        row, near = np.nonzero((x[part] @ x.T >= MIN_COSINE) & (root[part][:, None] != root))
+        root = _roots(np.stack([part[row], near], axis=1), root)
+    return root
 
 
 def region_links(x: np.ndarray) -> np.ndarray:
     """Pairs of rows of ``x`` (unit vectors) that connect what lies in range,
     fewer than there are rows."""
     if len(x) <= SHARD // 4:
-        return _stars(np.argwhere(np.triu(x @ x.T >= MIN_COSINE, 1)), len(x))
+        return _stars(_roots(np.argwhere(np.triu(x @ x.T >= MIN_COSINE, 1)), np.arange(len(x))))
     flat = x.astype(np.float32)
     united, starts = build_graph(flat)
     audited = np.linspace(0, len(x) - 1, AUDITED).astype(int)
     q, other = np.nonzero(x[audited] @ x.T >= MIN_COSINE)
     truth = np.stack([audited[q], other], axis=1)[audited[q] != other]
-    beam = BEAM
-    while True:
-        pairs, queries, width = [truth], np.arange(len(x)), beam
-        while len(queries) and width <= 4 * beam:
-            wider = []
-            for part in np.array_split(queries, -(-len(queries) // 256)):
-                found = greedy_search(flat, united, starts, part, width)
-                close = (found >= 0) & (np.einsum("qd,qbd->qb", x[part], x[found]) >= MIN_COSINE)
-                pairs.append(np.stack([np.repeat(part, close.sum(axis=1)), found[close]], axis=1))
-                wider.append(part[close.all(axis=1)])
-            queries, width = np.concatenate(wider), 4 * width
-        hits = np.isin(truth @ [len(x), 1], np.concatenate(pairs[1:]) @ [len(x), 1])
-        countable = np.bincount(truth[:, 0], minlength=len(x))[truth[:, 0]] < beam  # a beam can't hold more
-        if hits[countable].sum() >= MIN_RECALL * countable.sum() or beam >= len(x):
-            return _stars(np.concatenate(pairs), len(x))
-        beam *= 2
+    share = 1 / np.bincount(truth[:, 0], minlength=len(x))[truth[:, 0]]  # each audited vector counts the same
+    for beam in BEAMS:
+        pairs, crowded = [], []
+        for part in _parts(np.arange(len(x))):
+            found = greedy_search(flat, united, starts, part, beam)
+            close = (found >= 0) & (np.einsum("qd,qbd->qb", x[part], x[found]) >= MIN_COSINE)
+            pairs.append(np.stack([np.repeat(part, close.sum(axis=1)), found[close]], axis=1))
+            crowded.append(part[close.all(axis=1)])  # more may lie in range than the beam holds
+        root = _compared(x, np.concatenate(crowded), _roots(np.concatenate(pairs), np.arange(len(x))))
+        hits = root[truth[:, 0]] == root[truth[:, 1]]
+        if share[hits].sum() >= MIN_RECALL * share.sum():
+            return _stars(_roots(truth, root))
+    return _stars(_compared(x, np.arange(len(x)), root))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

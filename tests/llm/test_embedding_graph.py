@@ -62,6 +62,20 @@ def test_graph_finds_links_of_a_large_region():
     assert sum(got[a] == got[b] for a, b in truth) >= 0.99 * len(truth)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_dense_groups_are_linked(seed):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(3000, 32))
+    first, across = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+    free = np.setdiff1d(np.arange(len(x)), np.linspace(0, len(x) - 1, eg.AUDITED).astype(int))
+    group = rng.permutation(free)[:200]
+    x[group[:100]] = first + 0.01 * rng.normal(size=(100, 32))
+    x[group[100:]] = 0.95 * first + math.sqrt(1 - 0.95**2) * across + 0.01 * rng.normal(size=(100, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    component = dict(eg.region_links(x).tolist())
+    assert len({component.get(i, i) for i in group.tolist()}) == 1
+
+
 def test_repeated_rows_and_no_rows(spark):
     rows = [(1, [1.0, 0.0], 1, "x")] * 2 + [(None, [1.0, 0.0], 1, "x")]
     got = eg.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
