@@ -1,6 +1,8 @@
 """Near-duplicate vectors through a proximity graph.
 
-Vectors of one label are dealt to regions small enough for one task. In a region
+Vectors of one label are dealt to regions small enough for one task, each to as many
+as links at the limit of the range need to meet in one; some vectors, compared with
+their whole label, tell how many that is. In a region
 a flat graph is built on overlapping shards: every vector keeps a pruned list of
 near and well spread neighbours in each of its shards, and the lists are united.
 Greedy searches from the vector itself and the shards' medoids then look up every
@@ -23,8 +25,10 @@ from corescope.llm.components import connected_components
 from corescope.sources.tables import materialize
 
 MIN_COSINE = 0.93
-#: Vectors in a region and regions of a vector, where a label needs several.
+#: Vectors in a region and least number of regions of a vector, where a label needs several.
 REGION, REGIONS_OF_EACH = 20_000, 3
+#: Vectors of such a label that are compared with all of it.
+PROBES = 1000
 #: Vectors that regions form around, for each label at most.
 MAX_CENTRES = 20_000
 #: Vectors in a shard and shards of a vector.
@@ -183,11 +187,57 @@ def region_links(x: np.ndarray) -> np.ndarray:
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Rows of equal length as unit vectors."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    x = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    return _unit(column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1))
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
     x = x / np.abs(x).max(axis=1, keepdims=True)  # squares of very large or small numbers stay in range
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _shared_after(a: np.ndarray, b: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """To how many of its nearest centres each vector of a pair must be dealt for the two to meet."""
+    ranks = [np.argsort(np.argsort(-(x @ centres.T), axis=1), axis=1) for x in (a, b)]
+    return np.maximum(*ranks).min(axis=1) + 1
+
+
+def _regions_of_each(vectors: DataFrame, probes: dict, centres: dict) -> dict:
+    """For each label and length, to how many regions its vectors must be dealt
+    so that a share of MIN_RECALL of the probes meets its farthest link. A probe
+    without links stands for one with a link at the limit of the range."""
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = np.stack([batch.column(c).to_numpy() for c in ("label", "dims")], axis=1)
+            for kind in set(map(tuple, kinds.tolist())) & probes.keys():
+                own = batch.filter(pa.array((kinds == kind).all(axis=1)))
+                cosine = probes[kind] @ _matrix(own.column("vector")).T
+                cosine[(cosine < MIN_COSINE) | (cosine > 1 - 1e-12)] = 2  # out of range, or the probe itself
+                at = cosine.argmin(axis=1)
+                score = cosine[np.arange(len(at)), at]
+                linked = np.flatnonzero(score < 2)
+                found = own.take(pa.array(at[linked]))
+                yield pa.RecordBatch.from_arrays([*found.columns, pa.array(linked), pa.array(score[linked])], [*found.schema.names, "probe", "score"])
+
+    links = (
+        vectors.select("label", "dims", "vector").mapInArrow(farthest, "label long, dims int, vector array<double>, probe long, score double")
+        .groupBy("label", "dims", "probe").agg(F.min_by("vector", "score").alias("vector"))
+    )
+    partners, rng = {}, np.random.default_rng(0)
+    for kind, x in probes.items():
+        aside = rng.normal(size=x.shape)
+        aside -= (aside * x).sum(axis=1, keepdims=True) * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        partners[kind] = MIN_COSINE * x + (1 - MIN_COSINE**2) ** 0.5 * aside
+    for row in links.collect():
+        partners[row.label, row.dims][row.probe] = row.vector
+    counts = {}
+    for kind, x in probes.items():
+        parts = zip(*(np.array_split(v, -(-len(x) // 100)) for v in (x, partners[kind])))
+        counts[kind] = int(np.quantile(np.concatenate([_shared_after(*part, centres[kind]) for part in parts]), MIN_RECALL, method="higher"))
+    return counts
+
+
 def _regions(vectors: DataFrame, region: int) -> DataFrame:
     """``vectors`` with ``region``, once for each region a vector lies in. A
     label of up to ``region`` vectors is one region. Where a region still gets
@@ -195,22 +245,25 @@ def _regions(vectors: DataFrame, region: int) -> DataFrame:
     parts makes a region, so that any two vectors still meet."""
     kinds = vectors.groupBy("label", "dims").agg(F.count("*").alias("n"))
     large = kinds.where(F.col("n") > region)
-    chosen = (
-        vectors.join(large, ["label", "dims"])
-        .where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30) < F.least(F.lit(4.0) / region, F.lit(float(MAX_CENTRES)) / F.col("n")))
-        .select("label", "dims", "vector")
-    )
-    centres = {}
-    for row in chosen.collect():
-        centres.setdefault((row.label, row.dims), []).append(row.vector)
-    centres = {kind: (c := np.array(x)) / np.linalg.norm(c, axis=1, keepdims=True) for kind, x in centres.items()}
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    centre = chance < F.least(F.lit(4.0) / region, F.lit(float(MAX_CENTRES)) / F.col("n"))
+    probe = F.pmod(F.xxhash64("id", F.lit("probe")), F.lit(1 << 30)) / float(1 << 30) < F.lit(float(PROBES)) / F.col("n")
+    chosen = vectors.join(large, ["label", "dims"]).select("label", "dims", "vector", centre.alias("centre"), probe.alias("probe"))
+    centres, probes = {}, {}
+    for row in chosen.where("centre or probe").collect():
+        for chosen_as, kinds_of in ((row.centre, centres), (row.probe, probes)):
+            if chosen_as:
+                kinds_of.setdefault((row.label, row.dims), []).append(row.vector)
+    centres, probes = ({kind: _unit(np.array(x)) for kind, x in of.items()} for of in (centres, probes))
+    probes = {kind: x for kind, x in probes.items() if kind in centres}
+    of_each = _regions_of_each(vectors, probes, centres) if probes else {}
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             regions = []
             for label, dims, vector in zip(*(batch.column(c).to_pylist() for c in ("label", "dims")), batch.column("vector")):
                 near = centres.get((label, dims))
-                regions.append([0] if near is None else _nearest((near @ vector.values.to_numpy())[None], REGIONS_OF_EACH)[0].tolist())
+                regions.append([0] if near is None else _nearest((near @ vector.values.to_numpy())[None], max(REGIONS_OF_EACH, of_each.get((label, dims), 0)))[0].tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(regions, pa.list_(pa.int64()))], [*batch.schema.names, "regions"])
 
     placed = vectors.mapInArrow(dealt, "id long, label long, dims int, vector array<double>, regions array<long>")

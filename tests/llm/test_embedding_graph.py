@@ -76,6 +76,21 @@ def test_dense_groups_are_linked(seed):
     assert len({component.get(i, i) for i in group.tolist()}) == 1
 
 
+def test_links_meet_in_a_region(spark):
+    """Isolated pairs near the limit of the range, in a label of many regions."""
+    rng = np.random.default_rng(4)
+    x, aside = rng.normal(size=(2, 4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    y = 0.935 * x + math.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, 1, 64, v) for i, v in enumerate(np.stack([x, y], axis=1).reshape(-1, 64).tolist())]
+    placed = eg._regions(spark.createDataFrame(rows, "id long, label long, dims int, vector array<double>"), 40)
+    regions = {}
+    for r in placed.select("id", "region", "low", "high").collect():
+        regions.setdefault(r.id, set()).add((r.region, r.low, r.high))
+    assert sum(bool(regions[i] & regions[i + 1]) for i in range(0, len(rows), 2)) >= 0.98 * len(x)
+
+
 def test_repeated_rows_and_no_rows(spark):
     rows = [(1, [1.0, 0.0], 1, "x")] * 2 + [(None, [1.0, 0.0], 1, "x")]
     got = eg.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
