@@ -40,6 +40,8 @@ CANDIDATES, NEIGHBOURS, SPREAD = 40, 20, 1.2
 BEAMS = 24, 48, 96
 #: Vectors of a region whose links are looked up by brute force, and the share of them to find.
 AUDITED, MIN_RECALL = 100, 0.99
+#: Up to this size all vectors of a region are looked up so.
+AUDITED_WHOLE = 250
 #: Vectors compared with each other in one task.
 BLOCK = 2048
 
@@ -162,11 +164,9 @@ def _compared(x: np.ndarray, rows: np.ndarray, root: np.ndarray) -> np.ndarray:
 def region_links(x: np.ndarray) -> np.ndarray:
     """Pairs of rows of ``x`` (unit vectors) that connect what lies in range,
     fewer than there are rows."""
-    if len(x) <= SHARD // 4:
-        return _stars(_roots(np.argwhere(np.triu(x @ x.T >= MIN_COSINE, 1)), np.arange(len(x))))
     flat = x.astype(np.float32)
     united, starts = build_graph(flat)
-    audited = np.linspace(0, len(x) - 1, AUDITED).astype(int)
+    audited = np.arange(len(x)) if len(x) <= AUDITED_WHOLE else np.linspace(0, len(x) - 1, AUDITED).astype(int)
     q, other = np.nonzero(x[audited] @ x.T >= MIN_COSINE)
     truth = np.stack([audited[q], other], axis=1)[audited[q] != other]
     share = 1 / np.bincount(truth[:, 0], minlength=len(x))[truth[:, 0]]  # each audited vector counts the same

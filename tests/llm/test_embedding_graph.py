@@ -62,6 +62,17 @@ def test_graph_finds_links_of_a_large_region():
     assert sum(got[a] == got[b] for a, b in truth) >= 0.99 * len(truth)
 
 
+@pytest.mark.parametrize("n", [1, 2, 30, 200])
+def test_small_regions_are_searched_too(monkeypatch, n):
+    x = np.array([r[1] for r in some_rows(200, 16, 5)[:n]])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    searched, search = [], eg.greedy_search
+    monkeypatch.setattr(eg, "greedy_search", lambda *args: searched.append(search(*args)) or searched[-1])
+    want = components_of_all_pairs(range(n), None, np.argwhere(np.triu(x @ x.T >= eg.MIN_COSINE, 1)).tolist())
+    got = dict(eg.region_links(x).tolist())
+    assert searched and all(want.get(i, i) == got.get(i, i) for i in range(n))
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_dense_groups_are_linked(seed):
     rng = np.random.default_rng(seed)
