@@ -5,7 +5,9 @@ weighed down by the share of them that are link text. The element whose
 children have the greatest densities together lies in the article. From there
 the choice widens to the outermost element on the path to the body that is at
 least as dense as the body itself. Parts that name themselves as something else
-than the article (menus, adverts, forms, reader comments) are left out first."""
+than the article (menus, adverts, forms, reader comments) are left out first.
+Ids are often anchors made from titles, so inside an article words of an id count
+only for lists of links."""
 
 from __future__ import annotations
 
@@ -40,6 +42,8 @@ UNWANTED_NAMES = frozenset(
 #: Page heads and feet; inside an article they hold its title or notes.
 EDGES = frozenset("header footer masthead contentinfo colophon".split())
 ARTICLE = frozenset(["article", "main"])
+#: Elements whose id is an anchor and never names a part of the page.
+ANCHORS = INLINE | frozenset("h1 h2 h3 h4 h5 h6 p dt dd".split())
 #: An open element that a start tag ends, and where the search for it stops.
 ENDS = {
     **{tag: ({"li"}, {"ul", "ol", "menu"}) for tag in ["li"]},
@@ -67,6 +71,8 @@ class Page(HTMLParser):
         self.pieces: list[str | None] = []
         self.open = [0]
         self.in_article = self.in_link = 0
+        #: Elements that hold an article, and those with an id that would leave them out if they are lists of links.
+        self.articles, self.doubtful = set(), set()
         self.feed(html)
         if html.rfind("<!--") > html.rfind(">"):  # a comment without end reaches to the end
             self.feed("-->")
@@ -83,14 +89,19 @@ class Page(HTMLParser):
         for key, value in attrs:
             if value and key in ("class", "id", "role"):
                 for name in value.lower().split():
-                    if not name.startswith(_STATES):
-                        names.update(_NAME.split(name))
+                    if name.startswith(_STATES) or key == "id" and tag in ANCHORS:
+                        continue
+                    words = _NAME.split(name)
+                    if key != "id" or not (tag == "section" or self.in_article) or name in UNWANTED_NAMES and not (tag == "section" and self.in_article):
+                        names.update(words)
+                    elif not UNWANTED_NAMES.isdisjoint(words):
+                        self.doubtful.add(len(self.tags) - 1)
         return not names.isdisjoint(UNWANTED_NAMES) or not self.in_article and not names.isdisjoint(EDGES)
 
     def _end(self) -> None:
         node = self.open.pop()
         tag = self.tags[node]
-        self.in_article -= tag in ARTICLE
+        self.in_article -= node in self.articles
         self.in_link -= tag == "a"
         if tag not in INLINE:
             self.pieces.append(None)
@@ -129,7 +140,9 @@ class Page(HTMLParser):
         self.links.append(0)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
-            self.in_article += tag in ARTICLE
+            if tag in ARTICLE or dict(attrs).get("role") in ARTICLE:
+                self.articles.add(len(self.tags) - 1)
+                self.in_article += 1
             self.in_link += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -146,8 +159,9 @@ class Page(HTMLParser):
 
     def main_element(self) -> tuple[int, list[int]]:
         """The element that holds the article, or the body if no part stands
-        out; and the parts less dense than the body in it that are but lists of
-        links. An article element is taken as it is."""
+        out; and the parts in it that are but lists of links and are less dense
+        than the body or have a doubtful id. Of an article element only the
+        latter are left out."""
         n = len(self.tags)
         chars, links = list(self.chars), list(self.links)
         tags = [0 if d else 1 for d in self.dropped]
@@ -164,18 +178,15 @@ class Page(HTMLParser):
                 density[node] = c / t * math.log(1 + c / max(linked, 1) * t / max(link_tags[node], 1)) / math.log(base)
             if node:
                 sums[self.parents[node]] += density[node]
+        lists = [i for i in range(1, n) if link_tags[i] > 2 and links[i] > 0.8 * chars[i] and self.tags[i] not in INLINE]
         best = node = max(range(n), key=lambda i: (sums[i], density[i], -i))
         while node > 0:
             if density[node] >= density[0]:
                 best = node
             if self.tags[node] in ARTICLE:
-                return node, []
+                return node, [i for i in lists if i in self.doubtful]
             node = self.parents[node]
-        menus = [
-            i for i in range(best + 1, n)
-            if link_tags[i] > 2 and links[i] > 0.8 * chars[i] and density[i] < density[0] and self.tags[i] not in INLINE
-        ]
-        return best, menus
+        return best, [i for i in lists if i > best and (density[i] < density[0] or i in self.doubtful)]
 
     def text(self) -> str:
         node, menus = self.main_element()

@@ -16,6 +16,13 @@ LONG = "one two three four five six seven eight nine ten eleven twelve"
     (f"<div id=wrap><div class=content><h1>T</h1><section><p>{LONG}</p></section><section><p>{LONG}</p></section></div>"
      "<div class=links>" + "<a href=x>l</a> " * 9 + "</div></div>", f"T\n{LONG}\n{LONG}"),
     ("<article><h1>This.</h1><p>This.</p></article><div class=ad>" + LONG + "</div>", "This.\nThis."),
+    (f"<article><h2 id=related-work>Related work</h2><p>{LONG}</p><section id='search-methods'><h3 id=search>Search</h3><p>{LONG}</p></section>"
+     f"<section id=comments><p>{LONG}</p></section><div id=share-price><p>{LONG}</p></div><div id=share>Share</div>"
+     "<section id=related-pages>" + "<a href=x>l</a> " * 9 + "</section></article>", f"Related work\n{LONG}\nSearch\n{LONG}\n{LONG}\n{LONG}"),
+    (f"<div role=main><h2><span id=Related_work>Related work</span></h2><div class=section id=search-methods><p>{LONG}</p></div><p>{LONG}</p></div>",
+     f"Related work\n{LONG}\n{LONG}"),
+    (f"<div><h2 id=related-work>Related work</h2><section id='search-methods'><p>{LONG}</p></section><p>{LONG}</p></div>",
+     f"Related work\n{LONG}\n{LONG}"),
 ])
 def test_article(html, text):
     assert Page(html).text() == text
