@@ -32,6 +32,13 @@ def word_sizes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce(words, F.lit(0)).cast("long").alias("size"))
 
 
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with ``copy``, a number that tells equal rows apart."""
+    counts = sizes.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows"))
+    runs = counts.withColumn("run", F.explode(F.expr("sequence(0L, (rows - 1) div 1000)")))  # keeps the arrays short
+    return runs.select("doc_id", "source", "size", F.explode(F.expr("sequence(run * 1000, least(rows, run * 1000 + 1000) - 1)")).alias("copy"))
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """``source, source_size, target``: all words shared by weight, but no
     source above MAX_COPIES times its size; what it can't take goes to the
@@ -105,11 +112,11 @@ def mix(docs: DataFrame) -> DataFrame:
     of copies. Chance depends on ids and sizes alone, so a rerun gives the same
     mix. Documents without words are never taken; rows repeated under one
     doc_id count as documents of their own."""
-    sizes = materialize(word_sizes(docs), "mix-sizes")
+    sizes = materialize(_numbered(word_sizes(docs)), "mix-sizes")
     targets = source_targets(sizes).withColumnRenamed("source", "of")
     copies = F.when(F.col("size") > 0, F.least(F.lit(float(MAX_COPIES)), F.col("target") / F.col("source_size"))).otherwise(0.0)
     whole = F.floor(copies + _ROUNDED)
-    unit = F.struct("size", F.xxhash64("doc_id", "size").alias("draw"), "doc_id", whole.alias("whole"), (copies - whole).alias("part"))
+    unit = F.struct("size", F.xxhash64("doc_id", "size", "copy").alias("draw"), "doc_id", whole.alias("whole"), (copies - whole).alias("part"))
     units = materialize(
         sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(*_SOURCE, unit.alias("unit")), "mix-units"
     )

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corescope.llm import mixing
 
@@ -47,5 +48,14 @@ def test_mix_meets_targets(spark):
         assert all(r[1] == 0 == r[4] or r[4] % r[1] == 0 and r[4] // r[1] - int(own[0][3] / source_size) in (0, 1) and r[4] <= 3 * r[1] for r in own)
 
 
+def test_equal_rows_meet_in_small_groups(spark, monkeypatch):
+    rounds, round_groups = [], mixing._round_groups
+    monkeypatch.setattr(mixing, "_round_groups", lambda *args: rounds.append(round_groups(*args)) or rounds[-1])
+    rows = [(None, "a b c", "s")] * 3000 + [(7, "a b c", "s")] * 3000 + [(i, "a b", "t") for i in range(5000)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((str(r.doc_id), r.size) for r in got) == sorted((str(i), len(text.split())) for i, text, _ in rows)
+    assert max(groups.agg(F.max(F.size("done"))).first()[0] for groups in rounds) < 3 * mixing.GROUP
+
+
 def test_no_rows(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
