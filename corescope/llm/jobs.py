@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corescope.llm import embedding_graph, language_id, license_scan, mixing, page_text, pieces, quality_gam, simhash, warc
+from corescope.llm import embedding_graph, language_id, license_scan, mixing, packing, page_text, pieces, quality_gam, simhash, warc
 from corescope.llm import quality_rules as rules
 from corescope.sources.tables import load_table, scratch_dir
 
@@ -77,3 +77,9 @@ def document_licences(spark: SparkSession, base: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Links and near-duplicate class of every embedding."""
     return embedding_graph.near_duplicates(load_table(spark, base, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where every token of every document lies in packed training sequences."""
+    packed = packing.pack(load_table(spark, base, "documents"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
