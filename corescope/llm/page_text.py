@@ -5,7 +5,8 @@ weighed down by the share of them that are link text. The element whose
 children have the greatest densities together lies in the article. From there
 the choice widens to the outermost element on the path to the body that is at
 least as dense as the body itself. Parts that name themselves as something else
-than the article (menus, adverts, forms, reader comments) are left out first.
+than the article (menus, adverts, forms, reader comments) are left out first, unless
+the page's text lies in them: a wrapper may be named after the sidebar beside the article.
 Ids are often anchors made from titles, so inside an article words of an id count
 only for lists of links."""
 
@@ -29,7 +30,7 @@ INLINE = frozenset(
 )
 #: Elements that never hold article text.
 UNWANTED = frozenset(
-    "head script style noscript template nav aside form button select textarea input dialog iframe object svg canvas "
+    "head script style noscript template nav aside button select textarea input dialog iframe object svg canvas "
     "audio video menu".split()
 )
 #: Names in class, id or role of parts around an article.
@@ -39,6 +40,8 @@ UNWANTED_NAMES = frozenset(
     "comment comments disqus replies respond form search newsletter signup subscribe login share sharing social related "
     "recommended pagination pager skip".split()
 )
+#: Those of them that readers write. They may hold more text than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 #: Page heads and feet; inside an article they hold its title or notes.
 EDGES = frozenset("header footer masthead contentinfo colophon".split())
 ARTICLE = frozenset(["article", "main"])
@@ -66,6 +69,8 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped, self.starts, self.ends = ["body"], [-1], [False], [0], [0]
+        #: Elements that name themselves as something else than the article, and those of reader comments.
+        self.marked, self.comments = set(), set()
         self.chars, self.links = [0], [0]
         #: Texts in page order; None parts two lines.
         self.pieces: list[str | None] = []
@@ -79,10 +84,9 @@ class Page(HTMLParser):
         self.close()
         while self.open:
             self._end()
+        self._drop_marked()
 
-    def _unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in UNWANTED:
-            return True
+    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ARTICLE or tag == "html" or tag == "body":
             return False
         names = {tag}
@@ -96,8 +100,44 @@ class Page(HTMLParser):
                         names.update(words)
                     elif not UNWANTED_NAMES.isdisjoint(words):
                         self.doubtful.add(len(self.tags) - 1)
+        if not names.isdisjoint(COMMENT_NAMES):
+            self.comments.add(len(self.tags) - 1)
         return not names.isdisjoint(UNWANTED_NAMES) or not self.in_article and not names.isdisjoint(EDGES)
 
+    def _totals(self, values: list[int], without: set[int] | frozenset = frozenset()) -> list[int]:
+        """Sums over the elements and all in them; those of ``without`` count for none around them."""
+        totals = list(values)
+        for node in range(len(totals) - 1, 0, -1):
+            totals[self.parents[node]] += 0 if node in without else totals[node]
+        return totals
+
+    def _drop_marked(self) -> None:
+        """Drop the marked elements, but not those around the longest article element
+        or, on a page without one, around most of the text that is neither links nor comments."""
+        if not self.marked:
+            return
+        own = [c - l for c, l in zip(self.chars, self.links)]
+        holds = self._totals([int(i in self.articles) for i in range(len(own))])
+        # text of an article element: not that of other ones inside it, nor that of marked parts
+        apart = self.articles | {i for i in self.marked if not holds[i]}
+        texts = self._totals(own, apart)
+        kept = set()
+        node = max(self.articles, key=lambda i: (texts[i], -i), default=-1)
+        while node > 0:
+            kept.add(node)
+            node = self.parents[node]
+        if not self.articles:
+            texts = self._totals(own, self.comments)
+            kept = {i for i in self.marked - self.comments if 2 * texts[i] > texts[0]}
+        for node in range(1, len(self.tags)):
+            gone = node in self.marked and node not in kept
+            if gone:
+                for i in range(self.starts[node], self.ends[node]):
+                    self.pieces[i] = self.pieces[i] and ""
+            if gone or self.dropped[self.parents[node]]:
+                self.dropped[node] = True
+                self.chars[node] = self.links[node] = 0
+
     def _end(self) -> None:
         node = self.open.pop()
         tag = self.tags[node]
@@ -133,7 +173,9 @@ class Page(HTMLParser):
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or self._unwanted(tag, attrs))
+        self.dropped.append(self.dropped[parent] or tag in UNWANTED)
+        if not self.dropped[-1] and self._marked(tag, attrs):
+            self.marked.add(len(self.tags) - 1)
         self.starts.append(len(self.pieces))
         self.ends.append(len(self.pieces))
         self.chars.append(0)
@@ -163,12 +205,9 @@ class Page(HTMLParser):
         than the body or have a doubtful id. Of an article element only the
         latter are left out."""
         n = len(self.tags)
-        chars, links = list(self.chars), list(self.links)
-        tags = [0 if d else 1 for d in self.dropped]
-        link_tags = [int(t == "a" and not d) for t, d in zip(self.tags, self.dropped)]
-        for node in range(n - 1, 0, -1):
-            for total in (chars, links, tags, link_tags):
-                total[self.parents[node]] += total[node]
+        chars, links = self._totals(self.chars), self._totals(self.links)
+        tags = self._totals([0 if d else 1 for d in self.dropped])
+        link_tags = self._totals([int(t == "a" and not d) for t, d in zip(self.tags, self.dropped)])
         share = links[0] / max(chars[0], 1)
         density, sums = [0.0] * n, [0.0] * n
         for node in range(n - 1, -1, -1):

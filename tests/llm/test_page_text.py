@@ -28,6 +28,24 @@ def test_article(html, text):
     assert Page(html).text() == text
 
 
+ARTICLE = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+MENU = "<nav><a href=/>Home</a></nav><div class=sidebar><p>About us</p></div>"
+COMMENTS = "<div class=comments>" + f"<article class=comment><p>{LONG} {LONG}</p></article>" * 30 + "</div>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<div class='content-sidebar-wrap'>{MENU}<main>{ARTICLE}</main></div>",
+    f"<div class='layout layout--with-sidebar'><article>{ARTICLE}</article>{MENU}</div>",
+    f"<div class='page menu-closed'><article>{ARTICLE}</article>{COMMENTS}</div>",
+    f"<main><div class='content-sidebar-wrap'><article>{ARTICLE}</article>{COMMENTS}</div></main>",
+    f"<form id=aspnetForm>{MENU}<article>{ARTICLE}</article></form>",
+    f"<form id=aspnetForm>{MENU}<div>{ARTICLE}</div></form>",
+    f"<div class=content>{ARTICLE}</div>" + COMMENTS.replace("article", "div"),
+])
+def test_wrappers_named_after_other_parts(html):
+    assert Page(html).text() == f"Title\n{LONG}\n{LONG}"
+
+
 def test_deep_and_long_pages():
     assert Page("<div>" * 5000 + LONG).text() == LONG
     assert Page("<article>" + f"<p>{LONG}</p>" * 20_000).text().count("\n") == 19_999
