@@ -12,9 +12,9 @@ from corescope.operators import alarms, capacity, correlate, faults, flows, logs
 from corescope.sources import broker, bus
 from corescope.sources import feed as fd
 from corescope.sources import subscribers as subs
-from corescope.streaming.ingest import records_of
-from corescope.streaming.sinks import note_records
 from corescope.sources.tables import exists, load_table, materialize, scratch_dir, table_path
+from corescope.streaming.ingest import memory_of
+from corescope.streaming.offsets import remember_rerun
 
 
 def _feed(spark, base):
@@ -308,11 +308,11 @@ def rerun_metrics_day(spark: SparkSession, base: str, table: str, day: str) -> N
 
     Only ``<table>/day=<day>`` is replaced (its micro-batch folders included);
     other days and the streaming job's checkpoint are not touched, and a
-    second run writes the same partition. The records are noted as ingested, so
+    second run writes the same partition. The records are remembered as ingested, so
     a stream that has not come to them yet will not add them again."""
     rerun = -1 - dt.date.fromisoformat(day).toordinal()  # a batch number of this day's own
     rows = materialize(_samples(spark, base, extra=True).where(utc_day(F.col("timestamp")) == F.lit(day).cast("date")), "day-rerun")
-    note_records(rows.select(*fd.RECORD_KEY, F.col("bus_ts").alias("timestamp")), records_of(table), rerun)
+    remember_rerun(rows, memory_of(table), day)
     rows = rows.select(*fd.METRIC_COLUMNS).withColumn("batch_id", F.lit(rerun))
     rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{table.rstrip('/')}/day={day}")
 

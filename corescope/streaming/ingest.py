@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from corescope.sources import bus
 from corescope.sources import feed as fd
-from corescope.streaming.sinks import new_records, note_records, run_to_completion, write_batch
+from corescope.streaming import offsets
+from corescope.streaming.sinks import run_to_completion, write_batch
 
 ROUTE_COLUMNS = {
     "metrics": fd.METRIC_COLUMNS,
@@ -51,19 +52,19 @@ def rejects(decoded: DataFrame) -> DataFrame:
     )
 
 
-def records_of(table: str) -> str:
-    """Folder with the keys of the records that went into ``table``."""
+def memory_of(table: str) -> str:
+    """Folder with the ranges of records that went into ``table``."""
     return table.rstrip("/") + "-records"
 
 
-def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], records: str, checkpoint: str, available_now: bool):
-    """Pass the new records of every micro-batch to ``handle`` and note them."""
+def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], memory: str, checkpoint: str, available_now: bool):
+    """Pass the new records of every micro-batch to ``handle`` and remember them."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        new = new_records(batch, records, batch_id).persist()
+        new = offsets.unseen(batch, memory, batch_id).persist()
         try:
             handle(new, batch_id)
-            note_records(new, records, batch_id)
+            offsets.remember(new, memory, batch_id)
         finally:
             new.unpersist()
 
@@ -93,7 +94,7 @@ def start_route_ingest(
         write_batch(rejects(decoded), quarantine, batch_id, "timestamp")
 
     stream = fd.read_feed_stream(spark, feed_path, max_files).where(fd.route_predicate(route))
-    return _start(stream, handle, records_of(table), checkpoint, available_now)
+    return _start(stream, handle, memory_of(table), checkpoint, available_now)
 
 
 def run_route_ingest(spark, feed_path, route, table, quarantine, checkpoint, app_ports=None, **options) -> None:
@@ -141,7 +142,7 @@ def start_fanout_ingest(
             for rows in decoded.values():
                 rows.unpersist()
 
-    return _start(fd.read_feed_stream(spark, feed_path, max_files), handle, records_of(accounting), checkpoint, available_now)
+    return _start(fd.read_feed_stream(spark, feed_path, max_files), handle, memory_of(accounting), checkpoint, available_now)
 
 
 def start_text_export(
@@ -162,12 +163,12 @@ def start_text_export(
         lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(folder)
 
     stream = fd.read_feed_stream(spark, feed_path, max_files).where(fd.route_predicate("metrics"))
-    return _start(stream, handle, records_of(folder), checkpoint, available_now)
+    return _start(stream, handle, memory_of(folder), checkpoint, available_now)
 
 
 def start_stream_dedup(spark: SparkSession, feed_path: str, folder: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
     """Pass each bus record's first arrival and drop its repeats."""
     return _start(
         fd.read_feed_stream(spark, feed_path, max_files), lambda new, batch_id: write_batch(new, folder, batch_id),
-        records_of(folder), checkpoint, available_now,
+        memory_of(folder), checkpoint, available_now,
     )

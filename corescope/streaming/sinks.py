@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import utc_day
-from corescope.sources.feed import RECORD_KEY
 from corescope.sources.tables import exists
 
 
@@ -31,28 +30,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, day_col: str | None = "
     )
 
 
-def new_records(batch: DataFrame, records: str, batch_id: int) -> DataFrame:
-    """The records of a micro-batch that no other batch has noted in
-    ``records``, each once.
-
-    Copies of a record share its bus timestamp, so only the noted keys of the
-    batch's own days are read. What this batch noted itself before a failure
-    does not count. Days older than any replay may be deleted from
-    ``records``; no record is turned away for being late."""
-    spark = batch.sparkSession
-    once = batch.dropDuplicates(RECORD_KEY)
-    if not exists(spark, records):
-        return once
-    days = [row[0] for row in batch.select(utc_day(F.col("timestamp"))).distinct().collect()]
-    noted = spark.read.parquet(records).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
-    return once.join(noted.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-
-
-def note_records(new: DataFrame, records: str, batch_id: int) -> None:
-    """Note the keys of a batch's records for ``new_records``."""
-    write_batch(new.select(*RECORD_KEY, "timestamp"), records, batch_id)
-
-
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A table written by ``write_batch``; empty when no batch wrote rows."""
     if schema is None:
