@@ -29,22 +29,27 @@ def parse_json_payload(value: Column, schema: T.StructType) -> Column:
 
 
 def not_json_object(value: Column, parsed: Column) -> Column:
-    """True when the text is NULL, not valid JSON, or valid JSON that is not an
-    object. The parser stops behind an object's last brace, so text after it is
-    looked for apart. The second parse only runs on the rare rows flagged corrupt."""
-    return (
-        value.isNull()
-        | parsed.isNull()
-        | ~F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
-        | (parsed[CORRUPT_FIELD].isNotNull() & F.json_object_keys(value).isNull())
-    )
-
-
-def is_text(value: Column, name: str) -> Column:
-    """True when the field ``name`` of a JSON object is a text. The parser also
-    turns numbers and objects into text, so the raw value decides. Inside a text
-    a quote is escaped, so the pattern only fits a real field."""
-    return value.rlike(f'"{name}"\\s*:\\s*"')
+    """True when the text is NULL or anything else than one JSON object.
+
+    ``from_json`` stops behind an object's last brace and does not see what
+    follows. So the text is read as the only element of a list, and again with an
+    element behind it: a bracket in the text would end both lists early. List functions
+    allow single quotes, so values flagged corrupt, which are rare, are parsed again
+    without looking at fields."""
+    n = [F.json_array_length(F.concat(F.lit("["), value, F.lit(end))) for end in ("]", ",0]")]
+    one = F.ltrim(value, F.lit(" \t\r\n")).startswith("{") & (n[0] == 1) & (n[1] == 2)
+    broken = parsed[CORRUPT_FIELD].isNotNull() & parse_json_payload(value, T.StructType())[CORRUPT_FIELD].isNotNull()
+    return ~F.coalesce(one, F.lit(False)) | broken
+
+
+def is_text(field: Column) -> Column:
+    """True when a field parsed as VARIANT, which keeps its JSON kind, is a text."""
+    return F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(False))
+
+
+def as_text(field: Column) -> Column:
+    """The text of a field parsed as VARIANT."""
+    return F.try_variant_get(field, "$", "string")
 
 
 def has_bad_field(parsed: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corescope.functions.jsoncols import has_bad_field, is_text, not_json_object, parse_json_payload
+from corescope.functions.jsoncols import as_text, has_bad_field, is_text, not_json_object, parse_json_payload
 from corescope.functions.timecols import epoch_seconds_to_ts, parse_rfc3339
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -187,16 +187,17 @@ SESSION_SCHEMA = T.StructType(
     ]
 )
 
+# Fields that must be text are parsed as VARIANT: a text column would take numbers as well.
 LOG_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ("container_id", "container_name", "source", "log")]
+    [T.StructField(n, T.StringType()) for n in ("container_id", "container_name", "source")] + [T.StructField("log", T.VariantType())]
 )
 
 SYSLOG_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("host", "ident", "message")])
 
 # NetFlow v9 field types (RFC 3954) carried as JSON keys, and our column names.
 FLOW_FIELDS = (
-    ("8", "src_ip", T.StringType()),
-    ("12", "dst_ip", T.StringType()),
+    ("8", "src_ip", T.VariantType()),
+    ("12", "dst_ip", T.VariantType()),
     ("7", "src_port", T.IntegerType()),
     ("11", "dst_port", T.IntegerType()),
     ("1", "bytes", T.LongType()),
@@ -265,7 +266,7 @@ def _session_rules(p: Column, value: Column):
 
 def _log_rules(p: Column, value: Column):
     reason = F.when(not_json_object(value, p), F.lit("not_object")).when(
-        p["log"].isNull() | ~is_text(value, "log"), F.lit("invalid_field")
+        ~is_text(p["log"]), F.lit("invalid_field")
     )
     return reason, F.lit(False)
 
@@ -275,7 +276,7 @@ def _object_rules(p: Column, value: Column):
 
 
 def _flow_rules(p: Column, value: Column):
-    missing = ~is_text(value, "8") | ~is_text(value, "12")
+    missing = ~is_text(p["8"]) | ~is_text(p["12"])
     for k in FLOW_REQUIRED:
         missing |= p[k].isNull()
     reason = F.when(not_json_object(value, p), F.lit("not_object")).when(missing, F.lit("invalid_field"))
@@ -348,7 +349,7 @@ def log_columns(p: Column, bus_ts: Column) -> list[Column]:
         p["container_id"].alias("container_id"),
         F.regexp_replace(p["container_name"], "^/", "").alias("container_name"),
         p["source"].alias("source"),
-        p["log"].alias("log"),
+        as_text(p["log"]).alias("log"),
     ]
 
 
@@ -365,13 +366,14 @@ def flow_columns(p: Column) -> list[Column]:
     """Named flow fields, oriented client/server: the server is the side with
     the lower port, the destination on a tie."""
     src_is_server = p["7"] < p["11"]
+    source, destination = as_text(p["8"]), as_text(p["12"])
     secs = F.greatest(p["21"] - p["22"], F.lit(1))
     return [
         F.timestamp_seconds(p["22"]).alias("first_seen"),
         F.timestamp_seconds(p["21"]).alias("last_seen"),
-        F.when(src_is_server, p["12"]).otherwise(p["8"]).alias("client_ip"),
+        F.when(src_is_server, destination).otherwise(source).alias("client_ip"),
         F.when(src_is_server, p["11"]).otherwise(p["7"]).alias("client_port"),
-        F.when(src_is_server, p["8"]).otherwise(p["12"]).alias("server_ip"),
+        F.when(src_is_server, source).otherwise(destination).alias("server_ip"),
         F.when(src_is_server, p["7"]).otherwise(p["11"]).alias("server_port"),
         p["4"].alias("protocol"),
         p["1"].alias("bytes"),
