@@ -173,10 +173,15 @@ def examples_per_minute(samples: DataFrame, sessions: DataFrame, bucket_seconds:
         F.count(F.lit(1)).cast("double").alias("attempts"),
         F.count_if(~F.col("code").between(200, 399)).cast("double").alias("failures"),
     )
-    return load.join(demand, "window_start", "left").select(
+    joined = load.join(demand, "window_start", "left")
+    return live_examples(joined, F.coalesce("attempts", F.lit(0.0)).alias("attempts"), F.coalesce("failures", F.lit(0.0)).alias("failures"))
+
+
+def live_examples(minutes: DataFrame, *outcome: Column) -> DataFrame:
+    """Container minutes with the columns of training examples; ``outcome`` adds what is known of the sessions."""
+    return minutes.select(
         F.xxhash64(*SERIES, "window_start").alias("example_id"), "window_start",
         F.col("machine_name").alias("machine"), F.col("container_name").alias("container"),
         F.floor(F.col("window_start") % 86_400 / 3600).cast("int").alias("hour"), "cpu_cores", "mem_mb", "rx_mbps", "rx_errors",
-        F.lit(None).cast("string").alias("slice"), F.coalesce("attempts", F.lit(0.0)).alias("attempts"),
-        F.coalesce("failures", F.lit(0.0)).alias("failures"),
+        F.lit(None).cast("string").alias("slice"), *outcome,
     )

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corescope.operators import faults, logs, sessions
 from corescope.functions.text import message_signature
+from corescope.operators import faults, logs, sessions, timeseries
+from corescope.operators.models import TrainedModel
+from corescope.plans import training
 from corescope.sources import bus
 from corescope.sources import feed as fd
 from corescope.sources.tables import exists, load_table, scratch_dir, table_path
@@ -195,6 +197,21 @@ def stream_anomaly_scores(spark: SparkSession, base: str, lookback: int = 60, z:
                       F.timestamp_micros("ts_us").alias("timestamp"), "value", "score", "flagged")
 
 
+def live_degradation_scores(spark: SparkSession, base: str, lateness: str = "2 hours", at_least: float = 0.5) -> DataFrame:
+    """Every live container minute scored with the saved model, which is loaded and never fitted again."""
+    model = TrainedModel.load(spark, training.saved_linear_model(spark, base))
+
+    def job(samples: DataFrame) -> DataFrame:
+        minutes = stateful.keyed_ordered(
+            samples, ["machine_name", "container_name"], "timestamp", ["partition", "offset"], ["cpu_usage", "mem_usage", "rx_bytes", "rx_errors"],
+            stateful.MinuteProcessor, "window_start bigint, cpu_cores double, mem_mb double, rx_mbps double, rx_errors bigint",
+        )
+        return model.score(timeseries.live_examples(minutes), keep=("machine", "container", "window_start"))
+
+    out = run_to_end(spark, _metric_stream(spark, base), "timestamp", lateness, job, scratch_dir(spark, "live-degradation"))
+    return out.withColumn("flagged", F.col("probability") >= at_least)
+
+
 def stream_incidents(spark: SparkSession, base: str, gap_seconds: float = 600, at_most: int = 3, lateness: str = "2 hours") -> DataFrame:
     """Application error incidents grouped live by quiet gaps."""
     table, _ = _route_job(spark, base, "logs")

@@ -102,6 +102,11 @@ def _trained(spark, base, kind: str):
     return trained, path, ex
 
 
+def saved_linear_model(spark: SparkSession, base: str) -> str:
+    """Folder of the logistic model trained on the stored examples, saved with its transform."""
+    return _trained(spark, base, "linear")[1]
+
+
 def _eval_predictions(trained: models.TrainedModel, ex: DataFrame) -> DataFrame:
     scored = trained.score(ex.where(F.col("split") == "eval"), keep=("example_id", "container"))
     return models.predictions(scored)

@@ -26,10 +26,13 @@ def as_bus_records(records: DataFrame) -> DataFrame:
     return records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 
-def subscribe(spark: SparkSession, servers: str, topics: Sequence[str] = TOPICS, starting: str = "earliest") -> DataFrame:
-    """Stream of the subscribed topics' records. Needs Spark's Kafka package."""
+def subscribe(
+    spark: SparkSession, servers: str, topics: Sequence[str] = TOPICS, starting: str = "earliest", source: str = "kafka"
+) -> DataFrame:
+    """Stream of the subscribed topics' records. The source "kafka" needs Spark's
+    Kafka package; "topic-log" reads an archive of topics, see ``topic_log``."""
     options = subscription_options(servers, topics, starting)
-    return as_bus_records(spark.readStream.format("kafka").options(**options).load())
+    return as_bus_records(spark.readStream.format(source).options(**options).load())
 
 
 def publish(records: DataFrame, servers: str | None = None, path: str | None = None) -> None:

@@ -9,7 +9,8 @@ folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,23 @@ def run_to_completion(query) -> None:
         raise exc
 
 
+#: The store that keyed state with timers needs. It also keeps state on disk in place of the heap.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 #: Later than any event: a row of this time makes the watermark pass everything.
 END_OF_INPUT = "9999-01-01 00:00:00"
 
@@ -80,9 +98,10 @@ def run_to_end(
         writer = out.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", work + "/checkpoint")
         run_to_completion(writer.trigger(availableNow=True).start())
 
-    run()
-    mark = [F.lit(END_OF_INPUT if f.name == ts else None).cast(f.dataType).alias(f.name) for f in rows.schema]
-    spark.range(1).select(*mark).write.mode("append").parquet(work + "/marks")
-    run()
+    with settings(spark, STATE_STORE):
+        run()
+        mark = [F.lit(END_OF_INPUT if f.name == ts else None).cast(f.dataType).alias(f.name) for f in rows.schema]
+        spark.range(1).select(*mark).write.mode("append").parquet(work + "/marks")
+        run()
     schema = out.withColumns({"day": F.lit(None).cast("date"), "batch_id": F.lit(0)}).schema
     return read_table(spark, work + "/table", schema).drop("day", "batch_id")

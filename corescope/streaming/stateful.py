@@ -1,41 +1,101 @@
-"""Keyed, event-time ordered state for live alarms and anomaly scores.
-
-Rows of a key arrive out of order. Each key's state holds rows until the
-watermark passes them, then feeds them in (time, partition, offset) order to a
-small per-key processor (rates and damping, or a rolling baseline). Every result
-is final and emitted once. A key that has been quiet for long is forgotten.
-
-Rows older than the watermark when they arrive are late and are dropped. The
-state of a key holds at most the lateness allowance of its rows.
+"""Keyed, event-time ordered state for live alarms, anomaly scores and container minutes.
+
+Rows of a key arrive out of order. They wait in stretches of event time until the
+watermark has passed the end of their stretch. A timer then feeds them in (time,
+partition, offset) order to a small per-key processor (rates and damping, a rolling
+baseline, or sums by minute). Every result is final and emitted once.
+
+New rows touch their own stretch only, so the work for a row does not grow with the
+lateness allowance. What outlasts the rows is small: last counters, alarm states and
+recent values. It is kept for KEEP_DAYS after a key's last row, so that an alarm raised
+before a long silence is still cleared. Rows of a stretch that has been passed are late
+and are dropped.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-STATE_SCHEMA = "buffer string, proc string, last_us bigint"
+#: Milliseconds of event time in a stretch; a whole number of minutes.
+STRETCH_MS = 300_000
 #: A key without rows for so long starts anew when it returns.
-IDLE_SECONDS = 86_400
-
-
-def _micros(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(ts)
+KEEP_DAYS = 30
 
 
-def _plain(value):
-    """A value that JSON can hold; missing values become None."""
+def _plain(value, kind: str):
+    """A value of a column of this kind; missing values become None, and whole numbers are no longer fractions."""
     if value is None or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
         return None
-    return value.item() if hasattr(value, "item") else value
+    return int(value) if kind in ("int", "bigint") else value
+
+
+class _InOrder(StatefulProcessor):
+    """Feeds the rows of a key to its processor, stretch by stretch."""
+
+    def __init__(self, processor: Callable[[], Processor], columns: dict[str, str], ties: int, names: list[str], stretch_ms: int, keep_days: float) -> None:
+        self.processor, self.columns, self.ties, self.names = processor, columns, ties, names
+        self.stretch_ms, self.keep_ms = stretch_ms, int(keep_days * 86_400_000)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        row = ", ".join(f"{name}: {kind}" for name, kind in self.columns.items())
+        self.waiting = handle.getMapState("waiting", "stretch bigint", f"rows array<struct<{row}>>")
+        self.progress = handle.getValueState("progress", "processor string, forget_at bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        watermark, new = timerValues.getCurrentWatermarkInMs(), defaultdict(list)
+        for pdf in rows:
+            for row in pdf[list(self.columns)].itertuples(index=False):
+                row = tuple(map(_plain, row, self.columns.values()))
+                if row[0] is not None:
+                    new[row[0] // 1000 // self.stretch_ms].append(row)
+        new = {stretch: some for stretch, some in new.items() if self._end(stretch) > watermark}
+        for stretch, some in new.items():
+            before = self.waiting.getValue((stretch,))
+            if before is None:
+                self.handle.registerTimer(self._end(stretch))
+            self.waiting.updateValue((stretch,), ([*(map(tuple, before[0]) if before else []), *some],))
+        if new:
+            state, forget_at = self.progress.get() or (None, None)
+            later = self._end(max(new)) + self.keep_ms
+            if forget_at is None or later > forget_at:
+                if forget_at is not None:
+                    self.handle.deleteTimer(forget_at)
+                self.handle.registerTimer(later)
+                self.progress.update((state, later))
+        yield pd.DataFrame([], columns=self.names)
+
+    def _end(self, stretch: int) -> int:
+        return (stretch + 1) * self.stretch_ms
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now, out = expiredTimerInfo.getExpiryTimeInMs(), []
+        state, forget_at = self.progress.get()
+        due = sorted(stretch for (stretch,) in self.waiting.keys() if self._end(stretch) <= now)
+        if due:
+            proc = self.processor()
+            if state:
+                proc.load(state)
+            for stretch in due:
+                rows = [list(row) for row in self.waiting.getValue((stretch,))[0]]
+                rows.sort(key=lambda r: tuple((x is None, x) for x in r[: 1 + self.ties]))
+                out += [[*key, *result] for result in proc.feed_all(rows)]
+                self.waiting.removeKey((stretch,))
+            self.progress.update((proc.dump(), forget_at))
+        if now >= forget_at:
+            self.progress.clear()
+        yield pd.DataFrame(out, columns=self.names)
+
+    def close(self) -> None:
+        pass
 
 
 def keyed_ordered(
@@ -44,56 +104,34 @@ def keyed_ordered(
     ts_col: str,
     tie_cols: list[str],
     value_cols: list[str],
-    processor: Callable[[], "Processor"],
+    processor: Callable[[], Processor],
     out_schema: str,
-    idle_seconds: float = IDLE_SECONDS,
+    stretch_ms: int = STRETCH_MS,
+    keep_days: float = KEEP_DAYS,
 ) -> DataFrame:
     """Run ``processor`` per key over rows released in event-time order.
-    ``out_schema`` lists the processor's output columns after the keys."""
-    cols = ["_ts_us"] + tie_cols + value_cols
-    idle_us = int(idle_seconds * 1e6)
-    names = keys + [c.strip().split(" ")[0] for c in out_schema.split(",")]
+    ``out_schema`` lists the processor's output columns after the keys. The query
+    needs the RocksDB state store (see ``sinks.run_to_end``)."""
     # Event time travels as epoch microseconds, independent of time zones; the
-    # watermarked column itself stays in place for the event-time timeout.
-    df = df.withColumn("_ts_us", F.unix_micros(F.col(ts_col)))
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        proc, buffer, last_us = processor(), [], 0
-        if state.exists:
-            buffer_json, proc_json, last_us = state.get
-            buffer, proc = json.loads(buffer_json), proc.load(proc_json)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for row in pdf[cols].itertuples(index=False):
-                    t = _micros(row[0])
-                    if t is not None and (watermark_us <= 0 or t > watermark_us):
-                        buffer.append([t, *map(_plain, row[1:])])
-        buffer.sort(key=lambda r: tuple((x is None, x) for x in r[: 1 + len(tie_cols)]))
-        released = sum(r[0] <= watermark_us for r in buffer) if watermark_us > 0 else 0
-        out = [list(key) + o for r in buffer[:released] for o in proc.feed(r)]
-        waiting = buffer[released:]
-        last_us = max([last_us, *(r[0] for r in buffer[-1:])])
-        due_us = waiting[0][0] if waiting else last_us + idle_us
-        if waiting or due_us > watermark_us:
-            state.update((json.dumps(waiting), proc.dump(), last_us))
-            state.setTimeoutTimestamp(max(due_us // 1000, state.getCurrentWatermarkMs()) + 1)
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=names)
-
-    key_schema = ", ".join(f"{k} {t}" for k, t in df.select(*keys).dtypes)
-    return df.groupBy(*keys).applyInPandasWithState(
-        fn, f"{key_schema}, {out_schema}", STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    # watermarked column itself stays in place for the timers.
+    df = df.select(*dict.fromkeys([*keys, ts_col, *tie_cols, *value_cols]), F.unix_micros(F.col(ts_col)).alias("event_us"))
+    kinds = dict(df.dtypes)
+    columns = {c: kinds[c] for c in ["event_us", *tie_cols, *value_cols]}
+    names = keys + [c.strip().split(" ")[0] for c in out_schema.split(",")]
+    in_order = _InOrder(processor, columns, len(tie_cols), names, stretch_ms, keep_days)
+    key_schema = ", ".join(f"{k} {kinds[k]}" for k in keys)
+    return df.groupBy(*keys).transformWithStateInPandas(in_order, f"{key_schema}, {out_schema}", "Append", "eventTime")
 
 
 # ---------------------------------------------------------------------------
-# Processors: feed(row) -> list of output rows
+# Processors: feed(row) -> list of output rows, or feed_all(rows of whole minutes)
 # ---------------------------------------------------------------------------
 
 
 class Processor:
+    def feed_all(self, rows: list) -> list:
+        return [out for row in rows for out in self.feed(row)]
+
     def dump(self) -> str:
         return json.dumps(self.__dict__)
 
@@ -196,3 +234,34 @@ class AnomalyProcessor(Processor):
         self.history = (h + [value])[-self.lookback:]
         flagged = score is not None and abs(score) > self.z
         return [[topic, partition, offset, ts, value, score, flagged]]
+
+
+class MinuteProcessor(Processor):
+    """Load, memory, traffic and errors of one container by minute, as
+    ``timeseries.examples_per_minute`` computes them.
+
+    Row: [ts_us, partition, offset, cpu, mem_usage, rx_bytes, rx_errors]."""
+
+    def __init__(self):
+        self.prev = None
+
+    def feed_all(self, rows):
+        minutes = {}
+        for ts, _, _, cpu, mem, rx, errors in rows:
+            sums = minutes.setdefault(ts // 60_000_000 * 60, {"cpu": [0, 0.0], "rx": [0, 0.0], "errors": [0, 0.0], "mem": []})
+            now = {"cpu": cpu, "rx": rx, "errors": errors}
+            if self.prev:
+                dt = (ts - self.prev[0]) / 1e6
+                for name, value in now.items():
+                    delta = _delta(value, self.prev[1][name])
+                    if delta is not None and dt > 0:
+                        sums[name][0] += delta
+                        sums[name][1] += dt
+            if mem is not None:
+                sums["mem"].append(mem)
+            self.prev = [ts, now]
+        return [
+            [start, s["cpu"][0] / 1e9 / s["cpu"][1], sum(s["mem"]) / len(s["mem"]) / 1e6 if s["mem"] else None,
+             8 * s["rx"][0] / s["rx"][1] / 1e6 if s["rx"][1] else None, s["errors"][0]]
+            for start, s in minutes.items() if s["cpu"][1]
+        ]
