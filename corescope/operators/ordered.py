@@ -183,3 +183,26 @@ def percentiles(
         ((1 - F.col(f"_part{i}")) * F.col(f"_low{i}") + F.col(f"_part{i}") * F.col(f"_high{i}")).alias(f"q{i}")
         for i in range(len(fractions))
     ])
+
+
+def counted_up_to(
+    points: DataFrame, moments: DataFrame, keys: Sequence[str], ts: str, weights: Sequence[str], bucket_seconds: float = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """``moments`` with ``up_to_<w>`` for each of ``weights``: the sum of that column over the
+    ``points`` of the same ``keys`` whose ``ts`` is not later.
+
+    Points and moments are sorted together in each time bucket, and a bucket starts from the total
+    of those before it. So the work does not depend on how many points lie before a moment."""
+    keys, order = list(keys), Window.partitionBy(*keys, "_bucket").orderBy(ts, F.col("_moment").asc())
+    rows = points.select(*keys, ts, *weights).withColumn("_moment", F.lit(False)).unionByName(
+        moments.withColumn("_moment", F.lit(True)), allowMissingColumns=True
+    )
+    rows = _bucketed(rows, ts, bucket_seconds)
+    sizes = rows.groupBy(*keys, "_bucket").agg(*[F.coalesce(F.sum(w), F.lit(0)).alias("_all_" + w) for w in weights])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*keys, "_bucket", *[F.coalesce(F.sum("_all_" + w).over(earlier), F.lit(0)).alias("_before_" + w) for w in weights])
+    within = rows.select("*", *[F.coalesce(F.sum(w).over(order), F.lit(0)).alias("_within_" + w) for w in weights]).where("_moment")
+    s, b = within.alias("_s"), before.alias("_b")
+    return s.join(b, equal_keys("_s", "_b", [*keys, "_bucket"])).select(
+        *[F.col("_s." + c) for c in moments.columns], *[(F.col("_s._within_" + w) + F.col("_b._before_" + w)).alias("up_to_" + w) for w in weights]
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import seconds_between, utc_day
-from corescope.operators import alarms, capacity, correlate, faults, flows, logs, sessions, subscribers, timeseries, tunnels
+from corescope.operators import alarms, capacity, correlate, faults, flows, impact, logs, sessions, subscribers, timeseries, tunnels
 from corescope.sources import broker, bus
 from corescope.sources import feed as fd
 from corescope.sources import subscribers as subs
@@ -238,6 +238,14 @@ def next_actions(spark: SparkSession, base: str) -> DataFrame:
     return faults.next_actions(causes, inc, load_table(spark, base, "playbook"))
 
 
+def fault_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions and subscribers that each root-cause incident touched."""
+    inc = materialize(group_faults(spark, base), "incidents")
+    periods = materialize(impact.root_periods(faults.root_causes(inc, dependency_closure(spark, base)), inc), "root-periods")
+    rows = materialize(_sla(spark, base).select("timestamp", "imsi", "breached"), "session-times")
+    return impact.fault_impact(periods, rows)
+
+
 # ---------------------------------------------------------------- other
 
 def correlate_metrics_syslog(spark: SparkSession, base: str, window_seconds: float = 10) -> DataFrame:
