@@ -19,7 +19,7 @@ from corescope.sources import bus
 from corescope.sources import feed as fd
 from corescope.sources.tables import exists, load_table, scratch_dir, table_path
 from corescope.streaming import ingest, stateful, windows
-from corescope.streaming.sinks import latest_per_key, read_table, run_to_completion, run_to_end
+from corescope.streaming.sinks import latest_per_key, read_table, run_to_completion, run_to_end, start_append
 
 ROUTE_OF_JOB = {
     "container_metrics_ingest": "metrics",
@@ -31,6 +31,11 @@ ROUTE_OF_JOB = {
 }
 
 
+#: Gauges and counters that alarms need besides the stored columns.
+ALARM_EXTRA = ("x_load_average", "x_throttled_time", "x_mem_failcnt")
+FAULT_SCHEMA = "ts timestamp, node string, source string, kind string, severity int, signature string, detail string"
+
+
 def _feed_path(base):
     return table_path(base, "telemetry_feed")
 
@@ -162,24 +167,66 @@ def stream_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def _metric_stream(spark, base):
     """Ingested samples with the gauges and counters that alarms need."""
-    table, _ = _route_job(spark, base, "metrics", ("x_load_average", "x_throttled_time", "x_mem_failcnt"))
+    table, _ = _route_job(spark, base, "metrics", ALARM_EXTRA)
     return _table_stream(spark, table)
 
 
+def _alarm_rows(samples: DataFrame, rules: DataFrame, hold_seconds: float) -> DataFrame:
+    """Alarm transitions of a stream of samples."""
+    limits = {r["metric"]: r["max_value"] for r in rules.collect()}
+    proc = type("Rules", (stateful.AlarmProcessor,), {"rules": limits, "hold_us": int(hold_seconds * 1e6)})
+    return stateful.keyed_ordered(
+        samples, ["machine_name", "container_name"], "timestamp", ["partition", "offset"],
+        ["x_load_average", "mem_usage", "cpu_usage", "rx_errors", "tx_errors", "rx_dropped", "x_throttled_time", "x_mem_failcnt"],
+        proc, "metric string, ts_us bigint, transition string, value double",
+    ).withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
+
+
 def stream_alarms(spark: SparkSession, base: str, hold_seconds: float = 60, lateness: str = "2 hours") -> DataFrame:
     """Live alarms: rates, thresholds and damping per container, in event order."""
-    rules = {r["metric"]: r["max_value"] for r in load_table(spark, base, "alarm_rules").collect()}
-    proc = type("Rules", (stateful.AlarmProcessor,), {"rules": rules, "hold_us": int(hold_seconds * 1e6)})
+    rules = load_table(spark, base, "alarm_rules")
+    out = run_to_end(
+        spark, _metric_stream(spark, base), "timestamp", lateness, lambda samples: _alarm_rows(samples, rules, hold_seconds), scratch_dir(spark, "stream-alarms")
+    )
+    return out.select("machine_name", "container_name", "metric", "ts", "transition", "value")
+
+
+def update_fault_log(
+    spark: SparkSession, base: str, work: str, complete: bool = True, hold_seconds: float = 60, lateness: str = "2 hours", service_node: str = "upf"
+) -> DataFrame:
+    """Bring the fault log kept under ``work`` up to date with the bus and the syslog relays.
+
+    Four streams feed it: alarms, sessions, logs and syslog. Each has a checkpoint and batch numbers of its own, so
+    any of them may stop and go on without losing or repeating a fault. The bus is read once for three of them.
+    Alarms wait until the lateness allowance has passed, or until the input is ``complete``."""
+    tables = {route: f"{work}/{route}" for route in ("metrics", "sessions", "logs")}
+    run_to_completion(ingest.start_fanout_ingest(
+        spark, _feed_path(base), tables, work + "/quarantine", work + "/accounting", work + "/checkpoint", extra={"metrics": ALARM_EXTRA},
+    ))
+    faults_of = {
+        "sessions": lambda rows: faults.service_faults(sessions.session_sla(rows, load_table(spark, base, "service_levels")), service_node),
+        "logs": lambda rows: faults.application_faults(logs.parse_nf_logs(rows)),
+        "syslog": lambda rows: faults.system_faults(logs.parse_syslog_lines(rows)),
+    }
+    streams = {route: _table_stream(spark, tables[route]) for route in ("sessions", "logs") if exists(spark, tables[route])}
+    lines = table_path(base, "syslog_lines")
+    streams["syslog"] = fd.read_files_stream(spark, lines, spark.read.parquet(lines).schema)
+    for name, rows in streams.items():
+        run_to_completion(start_append(faults_of[name](rows), f"{work}/faults/stream={name}", f"{work}/{name}-checkpoint", "ts"))
+    found = read_table(spark, work + "/faults", FAULT_SCHEMA).select(*faults.FAULT_COLUMNS)
+    if not exists(spark, tables["metrics"]):
+        return found
+    rules = load_table(spark, base, "alarm_rules")
+    alarms = run_to_end(
+        spark, _table_stream(spark, tables["metrics"]), "timestamp", lateness,
+        lambda samples: faults.threshold_faults(_alarm_rows(samples, rules, hold_seconds), rules), work + "/alarms", complete,
+    )
+    return found.unionByName(alarms)
 
-    def job(samples: DataFrame) -> DataFrame:
-        return stateful.keyed_ordered(
-            samples, ["machine_name", "container_name"], "timestamp", ["partition", "offset"],
-            ["x_load_average", "mem_usage", "cpu_usage", "rx_errors", "tx_errors", "rx_dropped", "x_throttled_time", "x_mem_failcnt"],
-            proc, "metric string, ts_us bigint, transition string, value double",
-        )
 
-    out = run_to_end(spark, _metric_stream(spark, base), "timestamp", lateness, job, scratch_dir(spark, "stream-alarms"))
-    return out.select("machine_name", "container_name", "metric", F.timestamp_micros("ts_us").alias("ts"), "transition", "value")
+def stream_fault_log(spark: SparkSession, base: str) -> DataFrame:
+    """The fault log built continuously from the live streams."""
+    return update_fault_log(spark, base, scratch_dir(spark, "fault-log"))
 
 
 def stream_anomaly_scores(spark: SparkSession, base: str, lookback: int = 60, z: float = 3.0, lateness: str = "2 hours") -> DataFrame:

@@ -74,7 +74,12 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored bus as a stream; a folder of Parquet files or a single file."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    return read_files_stream(spark, path, ENVELOPE_SCHEMA, max_files_per_trigger)
+
+
+def read_files_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream; a folder of Parquet files or a single file."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):

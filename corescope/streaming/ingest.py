@@ -113,15 +113,18 @@ def start_fanout_ingest(
     quarantine: str,
     accounting: str,
     checkpoint: str,
-    app_ports: DataFrame,
+    app_ports: DataFrame | None = None,
     test: bool = False,
     available_now: bool = True,
     max_files: int | None = None,
+    extra: dict[str, Sequence[str]] | None = None,
 ):
     """The continuous entry point: one read of the bus per micro-batch feeds the
     decoders of all routes in ``tables``; each writes its table, rejects go to
     one quarantine, and per-route counts (records, written, rejected, dropped)
-    go to the accounting table. In test mode all rows are printed instead."""
+    go to the accounting table. In test mode all rows are printed instead.
+    ``app_ports`` names the applications of flows; ``extra`` has further decoded
+    columns to store, by route."""
 
     def handle(new: DataFrame, batch_id: int) -> None:
         decoded = {route: decode_batch(new, route, app_ports).persist() for route in tables}
@@ -135,7 +138,7 @@ def start_fanout_ingest(
                 _print_all(rejected)
                 return
             for route, rows in decoded.items():
-                write_route(rows, route, tables[route], batch_id)
+                write_route(rows, route, tables[route], batch_id, (extra or {}).get(route, ()))
             write_batch(rejected, quarantine, batch_id, "timestamp")
             write_batch(bus.route_accounting(outcomes), accounting, batch_id, None)
         finally:

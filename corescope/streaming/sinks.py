@@ -54,6 +54,12 @@ def run_to_completion(query) -> None:
         raise exc
 
 
+def start_append(rows: DataFrame, path: str, checkpoint: str, day_col: str | None = None, available_now: bool = True):
+    """Append the rows of a stream to a table; a repeated batch replaces its own."""
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id, day_col)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
 #: The store that keyed state with timers needs. It also keeps state on disk in place of the heap.
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
@@ -76,17 +82,18 @@ END_OF_INPUT = "9999-01-01 00:00:00"
 
 
 def run_to_end(
-    spark: SparkSession, rows: DataFrame, ts: str, lateness: str, job: Callable[[DataFrame], DataFrame], work: str
+    spark: SparkSession, rows: DataFrame, ts: str, lateness: str, job: Callable[[DataFrame], DataFrame], work: str, complete: bool = True
 ) -> DataFrame:
     """Run ``job`` over a stream whose input is complete and return its table,
-    kept with all else under ``work``.
+    kept with all else under ``work``. Where the input is not ``complete`` yet, a
+    later call goes on from there.
 
     Results are final once the watermark passes them. When all rows are read, a
     mark of END_OF_INPUT joins the stream and the job goes on from its
     checkpoint, which releases what is still held. The mark itself is no input
     of the job. On a live bus there is no mark."""
     empty = spark.createDataFrame([], rows.schema)
-    empty.write.parquet(work + "/marks")
+    empty.write.mode("append").parquet(work + "/marks")
     marks = spark.readStream.schema(rows.schema).parquet(work + "/marks")
     stream = rows.unionByName(marks).withWatermark(ts, lateness)
     out = job(stream.where(F.col(ts) < F.lit(END_OF_INPUT).cast("timestamp")))
@@ -100,8 +107,9 @@ def run_to_end(
 
     with settings(spark, STATE_STORE):
         run()
-        mark = [F.lit(END_OF_INPUT if f.name == ts else None).cast(f.dataType).alias(f.name) for f in rows.schema]
-        spark.range(1).select(*mark).write.mode("append").parquet(work + "/marks")
-        run()
+        if complete:
+            mark = [F.lit(END_OF_INPUT if f.name == ts else None).cast(f.dataType).alias(f.name) for f in rows.schema]
+            spark.range(1).select(*mark).write.mode("append").parquet(work + "/marks")
+            run()
     schema = out.withColumns({"day": F.lit(None).cast("date"), "batch_id": F.lit(0)}).schema
     return read_table(spark, work + "/table", schema).drop("day", "batch_id")
