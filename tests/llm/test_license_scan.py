@@ -44,6 +44,23 @@ def test_licences(text, want):
     assert ls.licences(ls.sentence_ids(text))[0] == want
 
 
+@pytest.mark.parametrize("text, want", [
+    ("License: MIT", ["MIT"]), ("This code is under the MIT license", ["MIT"]), ("This work was done under MIT supervision", []),
+    ("Licensed under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
+    ("This file is not licensed under the MIT License", []), ("It is no longer available under the MIT License.", []),
+    ("It is not only licensed under the MIT License.", ["MIT"]), ("If not, write to us. Licensed under the MIT License.", ["MIT"]),
+    ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\n"
+     "freely, subject to the following restrictions:\n\n1. The origin", ["Zlib"]),
+    (ls.SENTENCES["isc-permission"].replace("and/or", "and"), ["ISC"]), (ls.SENTENCES["free-permission"] + ".", ["0BSD"]),
+    ("Boost Software License - Version 1.0 - August 17th, 2003\n\n" + ls.SENTENCES["boost-permission"] + ", and to", ["BSL-1.0"]),
+    ("To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to This Work.", ["CC0-1.0"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C)", ["GPL-3.0"]),
+    ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+])
+def test_opening_texts_labels_and_negations(text, want):
+    assert ls.licences(ls.sentence_ids(text))[0] == want
+
+
 @pytest.mark.parametrize("text, want", [
     (MIT, ["MIT"]), (BSD, ["BSD-2-Clause"]), (BSD + f"3. {ls.SENTENCES['bsd-names'].replace('*', 'Example, Inc.', 1).replace('*', 'its')}.", ["BSD-3-Clause"]),
 ])
