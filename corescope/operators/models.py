@@ -2,7 +2,8 @@
 
 The feature vector concatenates the standardised dense features (NaN as 0,
 the train mean), one indicator per quantile bucket, per vocabulary slot and
-per category slot, so categorical features enter as indicators.
+per category slot, so categorical features enter as indicators. Vectors are
+sparse: a row stores one entry for each feature, however large the vocabularies.
 """
 
 from __future__ import annotations
@@ -15,29 +16,40 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corescope.operators.features import FeatureTransform, one_hot
+from corescope.operators.features import FeatureTransform
 
 PASS_MARK = 0.6
 TOLERANCE = 1e-10
 
 
-def feature_array(t: FeatureTransform) -> Column:
+def indicator_slots(t: FeatureTransform) -> list[tuple[Column, int]]:
+    """Slot and number of slots of each feature that enters as indicators."""
     s = t.spec
-    dense = [F.nanvl(F.col(c + "_xf").cast("double"), F.lit(0.0)) for c in s.dense]
-    parts = [F.array(*[F.coalesce(d, F.lit(0.0)) for d in dense])]
-    parts.append(one_hot(F.coalesce(F.col(s.bucketed + "_xf"), F.lit(0)), len(t.boundaries) + 1))
-    for c in s.vocab:
-        parts.append(one_hot(F.col(c + "_xf"), t.vocab_size(c)))
-    parts.append(F.col(s.category + "_xf"))
-    return F.concat(*parts)
+    category = F.array_position(s.category + "_xf", F.lit(1.0)) - 1
+    return [
+        (F.col(s.bucketed + "_xf"), len(t.boundaries) + 1), *[(F.col(c + "_xf"), t.vocab_size(c)) for c in s.vocab], (category, s.category_size)
+    ]
 
 
 def with_features(transformed: DataFrame, t: FeatureTransform) -> DataFrame:
-    return transformed.withColumn("features", array_to_vector(feature_array(t)))
+    """``transformed`` with the vector ``features``. An unknown or impossible slot counts as slot 0."""
+    dense = [F.coalesce(F.nanvl(F.col(c + "_xf").cast("double"), F.lit(0.0)), F.lit(0.0)).alias(f"_dense{i}") for i, c in enumerate(t.spec.dense)]
+    slots = []
+    for i, (slot, size) in enumerate(indicator_slots(t)):
+        # the stated size spares the encoder a pass over the rows
+        size_known = {"ml_attr": {"type": "nominal", "num_vals": size}}
+        slots.append(F.when((slot >= 0) & (slot < size), slot).otherwise(0).cast("double").alias(f"_slot{i}", metadata=size_known))
+    rows = transformed.select("*", *dense, *slots)
+    names = [f"_slot{i}" for i in range(len(slots))]
+    hot = [f"_hot{i}" for i in range(len(slots))]
+    encoded = OneHotEncoder(inputCols=names, outputCols=hot, dropLast=False).fit(rows).transform(rows)
+    vectors = VectorAssembler(inputCols=[f"_dense{i}" for i in range(len(dense))] + hot, outputCol="features").transform(encoded)
+    return vectors.select(*transformed.columns, "features")
 
 
 def feature_count(t: FeatureTransform) -> int:

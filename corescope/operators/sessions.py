@@ -58,7 +58,8 @@ def qoe_scorecard(sla_rows: DataFrame) -> DataFrame:
 def tracking_area_quality(sla_rows: DataFrame, tunnels: DataFrame) -> DataFrame:
     """Per tracking area and hour: sessions, subscribers, failures, breaches and
     median response time. A session belongs to the area of its subscriber's
-    latest tunnel record up to then; without one, to none."""
+    latest tunnel record up to then; without one, to none. Sessions that name no
+    subscriber can have no area and are not put in order with the others."""
     record = ["partition", "offset", "topic"]
     sessions = sla_rows.where(F.col("timestamp").isNotNull()).select(
         bare_imsi(F.col("imsi")).alias("imsi"), "timestamp", F.lit(1).alias("kind"), *record,
@@ -67,9 +68,10 @@ def tracking_area_quality(sla_rows: DataFrame, tunnels: DataFrame) -> DataFrame:
     located = tunnels.where("imsi is not null and tac is not null and timestamp is not null").select(
         bare_imsi(F.col("imsi")).alias("imsi"), "timestamp", F.lit(0).alias("kind"), *record, F.col("tac").alias("seen")
     )
-    rows = last_non_null(
-        sessions.unionByName(located, allowMissingColumns=True), ["imsi"], ["timestamp", "kind", *record], "seen", "tac"
-    ).where("kind = 1").select("tac", utc_hour(F.col("timestamp")).alias("hour"), "imsi", "success", "breached", "time")
+    named = sessions.where("imsi is not null").unionByName(located, allowMissingColumns=True)
+    placed = last_non_null(named, ["imsi"], ["timestamp", "kind", *record], "seen", "tac").where("kind = 1")
+    nameless = sessions.where("imsi is null").withColumn("tac", F.lit(None).cast("int"))
+    rows = placed.unionByName(nameless).select("tac", utc_hour(F.col("timestamp")).alias("hour"), "imsi", "success", "breached", "time")
     rows = materialize(rows, "located-sessions")
     totals = rows.groupBy("tac", "hour").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("imsi").alias("subscribers"),

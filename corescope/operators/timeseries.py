@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corescope.functions.timecols import seconds_between, utc_day
-from corescope.operators.ordered import DEFAULT_BUCKET_SECONDS, previous_in_order
+from corescope.operators.ordered import DEFAULT_BUCKET_SECONDS, equal_keys, previous_in_order, select_ranks
+from corescope.sources.tables import materialize
 
 SERIES = ["machine_name", "container_name"]
 SAMPLE_ORDER = ["timestamp", "partition", "offset"]
@@ -103,7 +104,7 @@ def container_restarts(table: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_
 
 def sample_gaps(table: DataFrame, factor: float = 2.0, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Holes in each series: consecutive sample times further apart than
-    ``factor`` times the series' normal step (the lower median step)."""
+    ``factor`` (at least 1) times the series' normal step (the lower median step)."""
     times = table.select(*SERIES, "timestamp").distinct()
     p = previous_in_order(times, SERIES, ["timestamp"], ["timestamp"], bucket_seconds)
     steps = p.where(F.col("prev_timestamp").isNotNull()).select(
@@ -112,13 +113,10 @@ def sample_gaps(table: DataFrame, factor: float = 2.0, bucket_seconds: float = D
         F.col("timestamp").alias("gap_end"),
         seconds_between(F.col("timestamp"), F.col("prev_timestamp")).alias("step"),
     )
-    normal = steps.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY step)").alias("_normal"),
-    ).where(F.col("_n") >= 2)
+    steps = materialize(steps, "sample-steps")
+    normal = select_ranks(steps, SERIES, "step", [(1, 2)]).withColumnRenamed("q0", "_normal")
     s, n = steps.alias("s"), normal.alias("n")
-    on = F.col("s.machine_name").eqNullSafe(F.col("n.machine_name")) & F.col("s.container_name").eqNullSafe(F.col("n.container_name"))
-    return s.join(n, on).where(F.col("s.step") > F.lit(factor) * F.col("n._normal")).select(
+    return s.join(n, equal_keys("s", "n", SERIES)).where(F.col("s.step") > F.lit(factor) * F.col("n._normal")).select(
         F.col("s.machine_name").alias("machine_name"),
         F.col("s.container_name").alias("container_name"),
         "gap_start", "gap_end",

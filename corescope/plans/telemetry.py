@@ -25,8 +25,9 @@ def _samples(spark, base, extra=False):
     return bus.container_metrics(_feed(spark, base), extra=extra)
 
 
-def _sla(spark, base):
-    return sessions.session_sla(bus.sessions(_feed(spark, base)), load_table(spark, base, "service_levels"))
+def _sla(spark, base, done=None):
+    done = bus.sessions(_feed(spark, base)) if done is None else done
+    return sessions.session_sla(done, load_table(spark, base, "service_levels"))
 
 
 def _parsed_nf(spark, base):
@@ -95,7 +96,11 @@ def threshold_breaches(spark: SparkSession, base: str) -> DataFrame:
 
 def damped_alarms(spark: SparkSession, base: str, hold_seconds: float = 60) -> DataFrame:
     """Alarm raises and clears, ignoring flaps shorter than the hold time."""
-    flags = threshold_breaches(spark, base).where("breached is not null")
+    return _damped(_samples(spark, base, extra=True), load_table(spark, base, "alarm_rules"), hold_seconds)
+
+
+def _damped(samples: DataFrame, rules: DataFrame, hold_seconds: float = 60) -> DataFrame:
+    flags = alarms.threshold_breaches(samples, rules).where("breached is not null")
     breaches = materialize(flags.select(*timeseries.SERIES, *timeseries.SAMPLE_ORDER, "metric", "value", "breached"), "threshold_breaches")
     return alarms.damped_alarms(breaches, hold_seconds)
 
@@ -204,9 +209,20 @@ def publish_json(spark: SparkSession, base: str) -> DataFrame:
 
 def fault_log(spark: SparkSession, base: str, service_node: str = "upf") -> DataFrame:
     """Threshold, service, application and system faults under one schema."""
+    return _faults_in(spark, base, _fault_sources(spark, base), service_node)
+
+
+def _fault_sources(spark, base):
+    """Records that faults come from, after one read of the bus."""
+    return bus.stored_routes(_feed(spark, base), "metrics", "sessions", "logs")
+
+
+def _faults_in(spark, base, records: dict[str, DataFrame], service_node="upf"):
+    rules = load_table(spark, base, "alarm_rules")
+    samples = fd.written(records["metrics"], fd.METRIC_COLUMNS + bus.METRIC_EXTRA)
     return faults.fault_log(
-        damped_alarms(spark, base), load_table(spark, base, "alarm_rules"), _sla(spark, base),
-        _parsed_nf(spark, base), _parsed_syslog(spark, base), service_node,
+        _damped(samples, rules), rules, _sla(spark, base, fd.written(records["sessions"], fd.SESSION_COLUMNS)),
+        logs.parse_nf_logs(fd.written(records["logs"], fd.LOG_COLUMNS)), _parsed_syslog(spark, base), service_node,
     )
 
 
@@ -240,9 +256,11 @@ def next_actions(spark: SparkSession, base: str) -> DataFrame:
 
 def fault_impact(spark: SparkSession, base: str) -> DataFrame:
     """Sessions and subscribers that each root-cause incident touched."""
-    inc = materialize(group_faults(spark, base), "incidents")
+    records = _fault_sources(spark, base)
+    inc = materialize(faults.group_faults(materialize(_faults_in(spark, base, records), "fault_log")), "incidents")
     periods = materialize(impact.root_periods(faults.root_causes(inc, dependency_closure(spark, base)), inc), "root-periods")
-    rows = materialize(_sla(spark, base).select("timestamp", "imsi", "breached"), "session-times")
+    done = fd.written(records["sessions"], fd.SESSION_COLUMNS)
+    rows = materialize(_sla(spark, base, done).select("timestamp", "imsi", "breached"), "session-times")
     return impact.fault_impact(periods, rows)
 
 
@@ -272,16 +290,18 @@ def subscriber_plans(spark: SparkSession, base: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base: str, threshold_seconds: float = 300) -> DataFrame:
     """Records that reached the bus long after their event time."""
-    f = _feed(spark, base)
-    m = fd.decode_route(f, "metrics").where(F.col("reason").isNull()).select(
-        *fd.RECORD_KEY, F.lit("metrics").alias("route"), F.col("timestamp").alias("event_time"), "bus_ts")
-    s = fd.decode_route(f, "sessions").where(F.col("outcome") == "written").select(
-        *fd.RECORD_KEY, F.lit("sessions").alias("route"), F.col("x_payload_ts").alias("event_time"), "bus_ts")
-    lg = logs.parse_nf_logs(bus.nf_logs(f)).select(
-        *fd.RECORD_KEY, F.lit("logs").alias("route"), F.col("log_time").alias("event_time"), "bus_ts")
-    fl = fd.decode_route(f, "flows").where(F.col("outcome") == "written").select(
-        *fd.RECORD_KEY, F.lit("flows").alias("route"), F.col("last_seen").alias("event_time"), "bus_ts")
-    rows = m.unionByName(s).unionByName(lg).unionByName(fl).where(F.col("event_time").isNotNull())
+    records = bus.stored_routes(_feed(spark, base), "metrics", "sessions", "logs", "flows")
+
+    def times(rows: DataFrame, route: str, event_time: str) -> DataFrame:
+        return rows.select(*fd.RECORD_KEY, F.lit(route).alias("route"), F.col(event_time).alias("event_time"), "bus_ts")
+
+    rows = (
+        times(records["metrics"].where(F.col("reason").isNull()), "metrics", "timestamp")
+        .unionByName(times(records["sessions"].where(F.col("outcome") == "written"), "sessions", "x_payload_ts"))
+        .unionByName(times(logs.parse_nf_logs(fd.written(records["logs"], fd.LOG_COLUMNS)), "logs", "log_time"))
+        .unionByName(times(records["flows"].where(F.col("outcome") == "written"), "flows", "last_seen"))
+        .where(F.col("event_time").isNotNull())
+    )
     delay = seconds_between(F.col("bus_ts"), F.col("event_time"))
     return rows.where(delay > threshold_seconds).select(
         *fd.RECORD_KEY, "route", "event_time", F.col("bus_ts").alias("arrival"), delay.alias("delay_seconds")
@@ -300,8 +320,10 @@ def tracking_area_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def subscriber_trace(spark: SparkSession, base: str) -> DataFrame:
     """Everything known about each subscriber in time order."""
-    f = _feed(spark, base)
-    return subscribers.subscriber_trace(bus.sessions(f), bus.gtp_records(f), _attributed(spark, base), _parsed_nf(spark, base))
+    records = bus.stored_routes(_feed(spark, base), "sessions", "gtp", "flows", "logs")
+    kept = {route: rows.where(F.col("outcome") == "written") for route, rows in records.items()}
+    attributed = flows.attribute_flows(kept["flows"], load_table(spark, base, "ip_leases"))
+    return subscribers.subscriber_trace(kept["sessions"], kept["gtp"], attributed, logs.parse_nf_logs(kept["logs"]))
 
 
 def examples_from_telemetry(spark: SparkSession, base: str) -> DataFrame:

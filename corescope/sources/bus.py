@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corescope.sources import feed as fd
+from corescope.sources.tables import materialize
 
 METRIC_EXTRA = [
     "bus_ts", "x_load_average", "x_throttled_time", "x_mem_failcnt", "x_cpu_user", "x_cpu_system",
@@ -32,6 +33,13 @@ def container_metrics(
     return fd.written(fd.decode_route(feed, "metrics", names, interface), cols)
 
 
+def stored_routes(feed: DataFrame, *routes: str) -> dict[str, DataFrame]:
+    """The decoded records of each of ``routes`` (columns as in ``feed.decode_route``), read from
+    the bus once and stored, for jobs that combine several kinds of records."""
+    stored = materialize(fd.decode_routes(feed, routes), "bus-records", by="route")
+    return {name: stored.where(F.col("route") == name).select(*fd.RECORD_KEY, "route", name + ".*") for name in routes}
+
+
 def metric_records(feed: DataFrame, names=fd.MONITORED_CONTAINERS, interface: str = "eth0") -> DataFrame:
     """Every distinct container-metrics record with its outcome and all typed
     columns, for jobs whose filters differ from the ingest rules."""
@@ -130,8 +138,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
     """Every distinct routed record its decoder rejects, with the raw value and
     the reason, so that nothing is lost silently."""
     return (
-        fd.route_outcomes(feed)  # a filter before its shuffle would parse every value twice
-        .where(F.col("outcome") == "rejected")
+        fd.rejected_records(feed)
         .select(*fd.RECORD_KEY, "route", F.col("bus_ts").alias("timestamp"), "reason",
                 F.col("rejected_value").alias("value"))
     )

@@ -444,16 +444,39 @@ def decode_route(
     return decoded.dropDuplicates(RECORD_KEY) if dedup else decoded
 
 
+def decode_routes(feed: DataFrame, routes: Sequence[str], names=MONITORED_CONTAINERS, interface: str = "eth0") -> DataFrame:
+    """Decode the records of several routes in one pass over the bus.
+
+    One row per (topic, partition, offset) with its ``route``; the column named
+    after the route holds the other columns of ``decode_route``, and those of
+    the other routes are NULL. Each record parses only its own route's schema."""
+    staged = feed.select(*RECORD_KEY, "timestamp", "value", route_column().alias("route")).where(F.col("route").isin(list(routes)))
+    staged = staged.select("*", *[
+        F.when(F.col("route") == name, parse_json_payload(F.col("value"), PAYLOAD_SCHEMAS[name])).alias("_p_" + name) for name in routes
+    ])
+
+    def decoded(name: str) -> Column:
+        p = F.col("_p_" + name)
+        outcome, reason = outcome_columns(name, p, F.col("value"), names, interface)
+        return F.struct(
+            F.col("timestamp").alias("bus_ts"), outcome.alias("outcome"), reason.alias("reason"),
+            F.when(reason.isNotNull(), F.col("value")).alias("rejected_value"), *typed_columns(name, p, F.col("timestamp"), interface),
+        )
+
+    return staged.select(
+        *RECORD_KEY, "route", *[F.when(F.col("route") == name, decoded(name)).alias(name) for name in routes]
+    ).dropDuplicates(RECORD_KEY)
+
+
 def written(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows a decoder writes to its table, with the given columns."""
     return decoded.where(F.col("outcome") == "written").select(*columns)
 
 
-def route_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0") -> DataFrame:
-    """Route and outcome of every distinct record, in one pass over the bus.
+def record_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0") -> DataFrame:
+    """Route and outcome of every record, replays included, in one pass over the bus.
 
-    Each record parses only its own route's schema (conditional evaluation),
-    and only narrow columns reach the shuffle that removes replays.
+    Each record parses only its own route's schema (conditional evaluation).
     Columns: topic, partition, offset, bus_ts, route, outcome, reason,
     rejected_value."""
     route = route_column()
@@ -481,7 +504,24 @@ def route_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0"
         outcome.alias("outcome"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("rejected_value"),
-    ).dropDuplicates(RECORD_KEY)
+    )
+
+
+def route_outcomes(feed: DataFrame, names=MONITORED_CONTAINERS, interface="eth0") -> DataFrame:
+    """``record_outcomes`` of every distinct record; only narrow columns reach the
+    shuffle that removes replays."""
+    return record_outcomes(feed, names, interface).dropDuplicates(RECORD_KEY)
+
+
+def rejected_records(feed: DataFrame) -> DataFrame:
+    """The distinct records that their decoder rejects, with the columns of ``record_outcomes``.
+
+    Rejects are picked before replays are removed, so only they are shuffled. The
+    outcome passes through ``inline``, which a filter cannot cross: otherwise the
+    filter would parse every value a second time."""
+    outcomes = record_outcomes(feed)
+    once = outcomes.select(F.inline(F.array(F.struct(*outcomes.columns))))
+    return once.where(F.col("outcome") == "rejected").dropDuplicates(RECORD_KEY)
 
 
 # --------------------------------------------------------------------------

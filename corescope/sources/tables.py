@@ -44,14 +44,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/corescope/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the shared
-    checkpoint folder and read it back.
+    checkpoint folder and read it back. With ``by`` each value of that column
+    gets a folder of its own, so that readers of one value skip the others.
 
     Used between stages of long job chains: it cuts the lineage (a lost
     executor recomputes from the table, not from the raw bus) and keeps query
     plans small, without computing the data twice as an RDD checkpoint would."""
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return spark.read.parquet(path)
