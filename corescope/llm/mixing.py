@@ -2,10 +2,12 @@
 
 Every document of a source should be taken the same, fractional number of
 times. Pivotal rounding makes that whole: two fractions meet, and chance moves
-mass from one to the other until one of them is 0 or 1, so that their sum never
+words from one to the other until one of them is 0 or 1, so that their sum never
 changes and each document keeps its expected count. Fractions meet in groups of
 about 64 documents of one source and similar size; the one fraction that each
-group leaves meets those of other groups, level by level."""
+group leaves meets those of other groups, level by level. Documents that make up
+much of their source meet all the smaller ones together, before these meet each
+other, so that whatever chance decides on them is made up for."""
 
 from __future__ import annotations
 
@@ -23,6 +25,8 @@ WEIGHTS = (1, 2, 3)
 GROUP = 64
 #: Size classes for each doubling of the size on the first level.
 CLASSES = 8
+#: Documents with more than this share of their source's words are rounded before the others.
+LARGE_SHARE = 0.01
 _ROUNDED = 1e-9
 
 
@@ -70,16 +74,35 @@ def _chance(*parts: Column) -> Column:
 
 
 def _meet(state: Column, unit: Column) -> Column:
-    """Move mass between the fraction held so far and the next one."""
+    """Move words between the fraction held so far and the next one."""
     held = state["held"]
-    both = held["part"] + unit["part"]
-    keeps = _chance(held["doc_id"], unit["doc_id"], held["draw"], unit["draw"]) < F.when(
-        both < 1, held["part"] / both
-    ).otherwise(1 - (1 - unit["part"]) / (2 - both))
-    stays, goes = F.when(keeps, held).otherwise(unit), F.when(keeps, unit).otherwise(held)
+    words = {side: one["part"] * one["size"] for side, one in (("held", held), ("unit", unit))}
+    room = {side: (1 - one["part"]) * one["size"] for side, one in (("held", held), ("unit", unit))}
+    to_held, to_unit = F.least(room["held"], words["unit"]), F.least(room["unit"], words["held"])
+    gains = _chance(held["doc_id"], unit["doc_id"], held["draw"], unit["draw"]) * (to_held + to_unit) < to_unit
+    # the one that gains is filled if it has too little room, else the other is left empty
+    fills = F.when(gains, room["held"] <= words["unit"]).otherwise(room["unit"] <= words["held"])
+    held_goes = gains == fills
+    both = words["held"] + words["unit"]
+    goes, stays = F.when(held_goes, held).otherwise(unit), F.when(held_goes, unit).otherwise(held)
+    rest = F.when(fills, both - goes["size"]).otherwise(both) / stays["size"]
     return F.struct(
-        stays.withField("part", F.when(both < 1, both).otherwise(both - 1)).alias("held"),
-        F.concat(state["done"], F.array(goes.withField("part", F.when(both < 1, 0.0).otherwise(1.0)))).alias("done"),
+        stays.withField("part", F.least(F.greatest(rest, F.lit(0.0)), F.lit(1.0))).alias("held"),
+        F.concat(state["done"], F.array(goes.withField("part", F.when(fills, 1.0).otherwise(0.0)))).alias("done"),
+    )
+
+
+def _share(wanted: Column, words: Column) -> Column:
+    """``wanted`` as a part of ``words``, from 0 to 1."""
+    return F.coalesce(F.least(F.greatest(F.try_divide(wanted, words), F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
+
+
+def _settle(state: Column, unit: Column) -> Column:
+    """Take or leave one more copy of a large document; the smaller ones provide what is then still wanted."""
+    taken = (_chance(unit["doc_id"], unit["draw"], F.lit("large")) < _share(state["wanted"], state["words"])).cast("double")
+    return F.struct(
+        (state["wanted"] - taken * unit["size"]).alias("wanted"), (state["words"] - unit["size"]).alias("words"),
+        F.concat(state["done"], F.array(unit.withField("part", taken))).alias("done"),
     )
 
 
@@ -114,20 +137,28 @@ def mix(docs: DataFrame) -> DataFrame:
     doc_id count as documents of their own."""
     sizes = materialize(_numbered(word_sizes(docs)), "mix-sizes")
     targets = source_targets(sizes).withColumnRenamed("source", "of")
-    copies = F.when(F.col("size") > 0, F.least(F.lit(float(MAX_COPIES)), F.col("target") / F.col("source_size"))).otherwise(0.0)
-    whole = F.floor(copies + _ROUNDED)
-    unit = F.struct("size", F.xxhash64("doc_id", "size", "copy").alias("draw"), "doc_id", whole.alias("whole"), (copies - whole).alias("part"))
-    units = materialize(
-        sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(*_SOURCE, unit.alias("unit")), "mix-units"
-    )
-    fractional = F.col("unit.part") > _ROUNDED
-    decided = [units.where(~fractional).withColumn("unit", F.col("unit").withField("part", F.lit(0.0)))]
-    pending, kind, left, sources = units.where(fractional), F.floor(F.log2("unit.size") * CLASSES), 1, 0
-    while left > sources:
+    whole = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + _ROUNDED)
+    unit = F.struct("size", F.xxhash64("doc_id", "size", "copy").alias("draw"), "doc_id", F.when(F.col("size") > 0, whole).otherwise(0).alias("whole"), F.lit(0.0).alias("part"))
+    units = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(*_SOURCE, unit.alias("unit"))
+
+    # what is wanted beyond the whole copies: of all documents, then of those that are not large
+    wanted, words = F.col("target") - whole * F.col("source_size"), F.col("source_size")
+    large = F.col("unit.size") > LARGE_SHARE * F.col("source_size")
+    by_size = F.sort_array(F.collect_list("unit"), asc=False)
+    start = F.struct(wanted.alias("wanted"), words.cast("long").alias("words"), F.slice(by_size, 1, 0).alias("done"))
+    settled = materialize(units.where(large).groupBy(*_SOURCE).agg(F.aggregate(by_size, start, _settle).alias("state")), "mix-large")
+    left = settled.select(F.col("source").alias("of"), "state.wanted", "state.words")
+    part = F.when(F.col("unit.size") > 0, _share(F.coalesce("wanted", wanted), F.coalesce("words", words))).otherwise(0.0)
+    units = units.where(~large).join(left, F.col("source").eqNullSafe(F.col("of")), "left").select(*_SOURCE, F.col("unit").withField("part", part).alias("unit"))
+    units = materialize(units, "mix-units")
+    fractional = F.col("unit.part").between(_ROUNDED, 1 - _ROUNDED)
+    decided = [units.where(~fractional).withColumn("unit", F.col("unit").withField("part", F.round("unit.part"))), settled.select(*_SOURCE, F.explode("state.done").alias("unit"))]
+    pending, kind, fractions, sources = units.where(fractional), F.floor(F.log2("unit.size") * CLASSES), 1, 0
+    while fractions > sources:
         met = materialize(_round_groups(pending, kind, len(decided)), "mix-level")
         decided.append(met.select(*_SOURCE, F.explode("done").alias("unit")))
         pending, kind = met.select(*_SOURCE, F.col("held").alias("unit")), F.lit(0).cast("long")
-        left, sources = pending.agg(F.count("*"), F.count_distinct(F.struct("source"))).first()
+        fractions, sources = pending.agg(F.count("*"), F.count_distinct(F.struct("source"))).first()
     last = F.when(_chance(F.col("unit.doc_id"), F.lit("last")) < F.col("unit.part"), 1.0).otherwise(0.0)
     decided.append(pending.withColumn("unit", F.col("unit").withField("part", last)))
     taken = F.col("unit.size") * (F.col("unit.whole") + F.col("unit.part").cast("long"))

@@ -59,3 +59,13 @@ def test_equal_rows_meet_in_small_groups(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_large_documents_are_made_up_for(spark):
+    """Sources whose words lie mostly in a few documents still come within one small document of their target."""
+    rng = random.Random(8)
+    rows = [(i, "w " * size, f"s{i % 4}") for i, size in enumerate([9000, 7000, 5000, 3000] * 4 + [rng.randrange(1, 60) for _ in range(6000)])]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows)
+    for source_size, target in {(r.source_size, r.target) for r in got}:
+        assert abs(sum(r.taken for r in got if r.source_size == source_size) - target) <= 60
