@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-#: Records that one task reads.
-SPLIT = 1_000_000
+#: Most records in a file of an archive. A task reads one file.
+SPLIT = 100_000
 EARLIEST, LATEST = -2, -1
 
 
@@ -33,18 +33,18 @@ def archive(records: DataFrame, path: str) -> None:
         F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic", "partition", "offset", "timestamp"
     )
     rows = rows.repartition("topic", "partition", F.floor(F.col("offset") / SPLIT)).sortWithinPartitions("topic", "partition", "offset")
-    rows.write.mode("append").partitionBy("topic", "partition").parquet(path)
+    rows.write.mode("append").option("maxRecordsPerFile", SPLIT).partitionBy("topic", "partition").parquet(path)
 
 
 @dataclass
 class Stretch(InputPartition):
-    """Offsets ``first`` up to, not including, ``end`` of a topic partition, and the files they lie in."""
+    """Offsets ``first`` up to, not including, ``end`` of a topic partition that lie in one file."""
 
     topic: str
     partition: int
     first: int
     end: int
-    files: list[str]
+    file: str
 
 
 class TopicLogReader(DataSourceStreamReader):
@@ -90,23 +90,22 @@ class TopicLogReader(DataSourceStreamReader):
         return self._offsets(end=True)
 
     def partitions(self, start: dict, end: dict) -> list[Stretch]:
-        """A partition that appeared after ``start`` is read from its first record."""
+        """A partition that appeared after ``start`` is read from its first record. There is a stretch
+        for each file, however far apart the offsets are."""
         stretches = []
         for (topic, partition), files in sorted(self._files().items()):
             first = start.get(topic, {}).get(str(partition), min(f[0] for f in files))
             until = end.get(topic, {}).get(str(partition), first)
-            for at in range(first, until, SPLIT):
-                stop = min(at + SPLIT, until)
-                some = [path for low, high, path in files if low < stop and high >= at]
-                if some:
-                    stretches.append(Stretch(topic, partition, at, stop, some))
+            stretches += [Stretch(topic, partition, first, until, path) for low, high, path in sorted(files) if low < until and high >= first]
         return stretches
 
     def read(self, partition: Stretch) -> Iterator[pa.RecordBatch]:
         system, _ = fs.FileSystem.from_uri(self.path)
         wanted = (ds.field("offset") >= partition.first) & (ds.field("offset") < partition.end)
         columns = ["key", "value", "offset", "timestamp"]
-        for batch in ds.dataset(partition.files, filesystem=system, format="parquet").to_batches(columns=columns, filter=wanted, batch_size=10_000):
+        file = ds.dataset(partition.file, filesystem=system, format="parquet")
+        # read ahead by one batch only: values are long texts, and many tasks share a machine
+        for batch in file.to_batches(columns=columns, filter=wanted, batch_size=2_000, batch_readahead=1, fragment_readahead=1, use_threads=False):
             if len(batch):
                 n = len(batch)
                 arrays = {c: batch.column(c) for c in columns} | {

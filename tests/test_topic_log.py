@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from corescope.sources import broker, topic_log
@@ -54,3 +55,23 @@ def test_starting_points(log):
     assert [r[1:3] for r in got] == [(0, 7), (0, 8), (0, 9)]
     add(records("nf-logs", 1, [10]))
     assert [r[1:3] for r in read("latest", starting="latest")] == [(1, 10)]
+
+
+def test_far_apart_offsets_need_few_tasks(log, tmp_path):
+    add, read = log
+    rows = records("nf-logs", 0, [0, 1, 10**12, 10**12 + 1])
+    add(rows)
+    reader = topic_log.TopicLogReader(f"file://{tmp_path}/log", ["nf-logs"], "earliest")
+    assert len(reader.partitions(reader.initialOffset(), {"nf-logs": {"0": 2 * 10**6}})) == 1
+    assert len(reader.partitions(reader.initialOffset(), reader.latestOffset())) <= 2
+    assert read() == rows
+
+
+def test_files_stay_small(log, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_log, "SPLIT", 4)
+    add, read = log
+    rows = records("nf-logs", 0, range(0, 90, 3))
+    add(rows)
+    files = list((tmp_path / "log").rglob("*.parquet"))
+    assert all(pq.ParquetFile(f).metadata.num_rows <= 4 for f in files)
+    assert read() == rows
