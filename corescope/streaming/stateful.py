@@ -1,9 +1,9 @@
 """Keyed, event-time ordered state for live alarms, anomaly scores and container minutes.
 
 Rows of a key arrive out of order. They wait in stretches of event time until the
-watermark has passed the end of their stretch. A timer then feeds them in (time,
-partition, offset) order to a small per-key processor (rates and damping, a rolling
-baseline, or sums by minute). Every result is final and emitted once.
+watermark has passed the end of their stretch. A timer for the first stretch that waits
+then feeds all that have been passed, in (time, partition, offset) order, to a small
+per-key processor (rates and damping, a rolling baseline, or sums by minute). Every result is final and emitted once.
 
 New rows touch their own stretch only, so the work for a row does not grow with the
 lateness allowance. What outlasts the rows is small: last counters, alarm states and
@@ -28,13 +28,16 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 STRETCH_MS = 300_000
 #: A key without rows for so long starts anew when it returns.
 KEEP_DAYS = 30
+#: Results of a key that are passed on together.
+OUTPUT_ROWS = 10_000
 
 
-def _plain(value, kind: str):
-    """A value of a column of this kind; missing values become None, and whole numbers are no longer fractions."""
-    if value is None or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
-        return None
-    return int(value) if kind in ("int", "bigint") else value
+def _plain(values: pd.Series, kind: str) -> list:
+    """Values of a column of this kind; missing values become None, and whole numbers are no longer fractions."""
+    missing = values.isna()
+    if kind in ("int", "bigint"):
+        return [None if gone else int(v) for v, gone in zip(values, missing)] if missing.any() else values.astype("int64").tolist()
+    return values.astype(object).where(~missing, None).tolist()
 
 
 class _InOrder(StatefulProcessor):
@@ -46,23 +49,23 @@ class _InOrder(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        row = ", ".join(f"{name}: {kind}" for name, kind in self.columns.items())
-        self.waiting = handle.getMapState("waiting", "stretch bigint", f"rows array<struct<{row}>>")
+        # a line of JSON for each batch that had rows of the stretch: far quicker to pass on than typed rows
+        self.waiting = handle.getMapState("waiting", "stretch bigint", "rows string")
         self.progress = handle.getValueState("progress", "processor string, forget_at bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         watermark, new = timerValues.getCurrentWatermarkInMs(), defaultdict(list)
         for pdf in rows:
-            for row in pdf[list(self.columns)].itertuples(index=False):
-                row = tuple(map(_plain, row, self.columns.values()))
+            for row in zip(*[_plain(pdf[name], kind) for name, kind in self.columns.items()]):
                 if row[0] is not None:
                     new[row[0] // 1000 // self.stretch_ms].append(row)
         new = {stretch: some for stretch, some in new.items() if self._end(stretch) > watermark}
+        held = {stretch for (stretch,) in self.waiting.keys()} if new else set()
         for stretch, some in new.items():
-            before = self.waiting.getValue((stretch,))
-            if before is None:
-                self.handle.registerTimer(self._end(stretch))
-            self.waiting.updateValue((stretch,), ([*(map(tuple, before[0]) if before else []), *some],))
+            before = self.waiting.getValue((stretch,))[0] + "\n" if stretch in held else ""
+            self.waiting.updateValue((stretch,), (before + json.dumps(some),))
+        if new and (not held or min(new) < min(held)):
+            self.handle.registerTimer(self._end(min(new)))
         if new:
             state, forget_at = self.progress.get() or (None, None)
             later = self._end(max(new)) + self.keep_ms
@@ -78,18 +81,25 @@ class _InOrder(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now, out = expiredTimerInfo.getExpiryTimeInMs(), []
+        passed = max(now, timerValues.getCurrentWatermarkInMs())
         state, forget_at = self.progress.get()
-        due = sorted(stretch for (stretch,) in self.waiting.keys() if self._end(stretch) <= now)
+        waiting = sorted(stretch for (stretch,) in self.waiting.keys())
+        due = [stretch for stretch in waiting if self._end(stretch) <= passed]
         if due:
             proc = self.processor()
             if state:
                 proc.load(state)
             for stretch in due:
-                rows = [list(row) for row in self.waiting.getValue((stretch,))[0]]
+                rows = [row for line in self.waiting.getValue((stretch,))[0].split("\n") for row in json.loads(line)]
                 rows.sort(key=lambda r: tuple((x is None, x) for x in r[: 1 + self.ties]))
                 out += [[*key, *result] for result in proc.feed_all(rows)]
                 self.waiting.removeKey((stretch,))
+                if len(out) >= OUTPUT_ROWS:
+                    yield pd.DataFrame(out, columns=self.names)
+                    out = []
             self.progress.update((proc.dump(), forget_at))
+            if len(due) < len(waiting):
+                self.handle.registerTimer(self._end(waiting[len(due)]))
         if now >= forget_at:
             self.progress.clear()
         yield pd.DataFrame(out, columns=self.names)
@@ -110,7 +120,8 @@ def keyed_ordered(
     keep_days: float = KEEP_DAYS,
 ) -> DataFrame:
     """Run ``processor`` per key over rows released in event-time order.
-    ``out_schema`` lists the processor's output columns after the keys. The query
+    ``out_schema`` lists the processor's output columns after the keys. The other
+    columns hold numbers or text, as waiting rows are kept as JSON. The query
     needs the RocksDB state store (see ``sinks.run_to_end``)."""
     # Event time travels as epoch microseconds, independent of time zones; the
     # watermarked column itself stays in place for the timers.
