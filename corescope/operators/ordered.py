@@ -34,8 +34,13 @@ def equal_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def _bucketed(df: DataFrame, ts: str, bucket_seconds: float) -> DataFrame:
-    return df.withColumn("_bucket", floor_micros(F.col(ts), bucket_seconds))
+def _bucketed(df: DataFrame, keys: Sequence[str], ts: str, bucket_seconds: float) -> DataFrame:
+    """``df`` with its ``_bucket``, shuffled by series and bucket.
+
+    The number of partitions is stated, so Spark does not merge them: it would go by their
+    compressed size, and sorting these narrow rows takes over thirty times that in memory."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn("_bucket", floor_micros(F.col(ts), bucket_seconds)).repartition(parts, *keys, "_bucket")
 
 
 def previous_in_order(
@@ -53,7 +58,7 @@ def previous_in_order(
     ``has_prev`` telling a first row apart from a previous NULL value."""
     ts = order[0]
     keys = list(keys)
-    b = _bucketed(df, ts, bucket_seconds)
+    b = _bucketed(df, keys, ts, bucket_seconds)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     staged = b.select(
         "*",
@@ -87,7 +92,7 @@ def last_non_null(
     current row of the series, in ``order``."""
     ts = order[0]
     keys = list(keys)
-    b = _bucketed(df, ts, bucket_seconds)
+    b = _bucketed(df, keys, ts, bucket_seconds)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     staged = b.withColumn("_within", F.last(col, ignorenulls=True).over(w))
     tagged = F.when(
@@ -112,7 +117,7 @@ def numbered_in_order(
     must be a timestamp."""
     keys = list(keys)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    staged = _bucketed(df, order[0], bucket_seconds).withColumn("_rn", F.row_number().over(w))
+    staged = _bucketed(df, keys, order[0], bucket_seconds).withColumn("_rn", F.row_number().over(w))
     sizes = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
@@ -197,7 +202,7 @@ def counted_up_to(
     rows = points.select(*keys, ts, *weights).withColumn("_moment", F.lit(False)).unionByName(
         moments.withColumn("_moment", F.lit(True)), allowMissingColumns=True
     )
-    rows = _bucketed(rows, ts, bucket_seconds)
+    rows = _bucketed(rows, keys, ts, bucket_seconds)
     sizes = rows.groupBy(*keys, "_bucket").agg(*[F.coalesce(F.sum(w), F.lit(0)).alias("_all_" + w) for w in weights])
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select(*keys, "_bucket", *[F.coalesce(F.sum("_all_" + w).over(earlier), F.lit(0)).alias("_before_" + w) for w in weights])
