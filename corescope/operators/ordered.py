@@ -19,14 +19,10 @@ from corescope.functions.timecols import floor_micros
 from corescope.sources.tables import materialize
 
 DEFAULT_BUCKET_SECONDS = 3600
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+#: Where a row is sorted: its time bucket and its series.
+PLACE = ["_bucket", "_series"]
+#: The bucket of rows without a time.
+NO_TIME = -(2**63)
 
 
 def equal_keys(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -35,12 +31,29 @@ def equal_keys(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], ts: str, bucket_seconds: float) -> DataFrame:
-    """``df`` with its ``_bucket``, shuffled by series and bucket.
+    """``df`` with its ``_bucket`` and ``_series`` (a struct of the keys), shuffled by both.
 
     The number of partitions is stated, so Spark does not merge them: it would go by their
-    compressed size, and sorting these narrow rows takes over thirty times that in memory."""
+    compressed size, and sorting these narrow rows takes over thirty times that in memory.
+
+    A struct equals another one with NULL in the same places, and rows without a time share the
+    first bucket. So a plain equality joins them, and rows stay where they are; a null-safe one
+    would shuffle them all again."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn("_bucket", floor_micros(F.col(ts), bucket_seconds)).repartition(parts, *keys, "_bucket")
+    bucket = F.coalesce(floor_micros(F.col(ts), bucket_seconds), F.lit(NO_TIME))
+    placed = df.withColumns({"_bucket": bucket, "_series": F.struct(*keys)})
+    return placed.repartition(parts, *PLACE)
+
+
+def _beside(rows: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
+    """Bucketed rows (``_s``) next to the one row (``_c``) of ``totals`` for their series and bucket."""
+    s, c = rows.alias("_s"), totals.alias("_c")
+    return s.join(c, reduce(lambda a, b: a & b, [F.col("_s." + k) == F.col("_c." + k) for k in PLACE]), how)
+
+
+def _columns(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The columns that ``df`` had before it was bucketed. Keys come from ``_series``, so they are shuffled once."""
+    return [F.col("_s._series")[c].alias(c) if c in keys else F.col("_s." + c) for c in df.columns]
 
 
 def previous_in_order(
@@ -57,9 +70,8 @@ def previous_in_order(
     ``order[0]`` must be a timestamp; it also defines the buckets. Also adds
     ``has_prev`` telling a first row apart from a previous NULL value."""
     ts = order[0]
-    keys = list(keys)
     b = _bucketed(df, keys, ts, bucket_seconds)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    w = Window.partitionBy(*PLACE).orderBy(*order)
     staged = b.select(
         "*",
         F.row_number().over(w).alias("_rn"),
@@ -68,13 +80,11 @@ def previous_in_order(
     # max of a struct led by the order columns picks the bucket's last row
     last_row = F.struct(*[F.col(c).alias("_o" + str(i)) for i, c in enumerate(order)], *[F.col(c).alias(c) for c in cols])
     # grouping the windowed rows reuses their (series, bucket) partitioning: no second shuffle
-    per_bucket = staged.groupBy(*keys, "_bucket").agg(F.max(last_row).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = per_bucket.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry")).alias("_c")
-    s = staged.alias("_s")
-    joined = s.join(carry, null_safe_on(s, carry, keys + ["_bucket"]), "left")
+    per_bucket = staged.groupBy(*PLACE).agg(F.max(last_row).alias("_last"))
+    wb = Window.partitionBy("_series").orderBy("_bucket")
+    joined = _beside(staged, per_bucket.select(*PLACE, F.lag("_last").over(wb).alias("_carry")), "left")
     first = F.col("_s._rn") == 1
-    out = [F.col("_s." + c) for c in df.columns]
+    out = _columns(df, keys)
     out += [F.when(first, F.col("_c._carry")[c]).otherwise(F.col("_s._lag_" + c)).alias(prefix + c) for c in cols]
     out.append(F.when(first, F.col("_c._carry").isNotNull()).otherwise(F.lit(True)).alias("has_prev"))
     return joined.select(*out)
@@ -91,21 +101,18 @@ def last_non_null(
     """Add ``out``: the last non-NULL value of ``col`` up to and including the
     current row of the series, in ``order``."""
     ts = order[0]
-    keys = list(keys)
     b = _bucketed(df, keys, ts, bucket_seconds)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*PLACE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     staged = b.withColumn("_within", F.last(col, ignorenulls=True).over(w))
     tagged = F.when(
         F.col(col).isNotNull(),
         F.struct(*[F.col(c).alias("_o" + str(i)) for i, c in enumerate(order)], F.col(col).alias("_v")),
     )
-    per_bucket = staged.groupBy(*keys, "_bucket").agg(F.max(tagged)["_v"].alias("_blast"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, "_bucket", F.last("_blast", ignorenulls=True).over(wb).alias("_carry")).alias("_c")
-    s = staged.alias("_s")
-    joined = s.join(carry, null_safe_on(s, carry, keys + ["_bucket"]), "left")
-    return joined.select(
-        *[F.col("_s." + c) for c in df.columns],
+    per_bucket = staged.groupBy(*PLACE).agg(F.max(tagged)["_v"].alias("_blast"))
+    wb = Window.partitionBy("_series").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*PLACE, F.last("_blast", ignorenulls=True).over(wb).alias("_carry"))
+    return _beside(staged, carry, "left").select(
+        *_columns(df, keys),
         F.coalesce(F.col("_s._within"), F.col("_c._carry")).alias(out),
     )
 
@@ -115,15 +122,12 @@ def numbered_in_order(
 ) -> DataFrame:
     """Add ``out``: the position of each row in its series, from 1. ``order[0]``
     must be a timestamp."""
-    keys = list(keys)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    w = Window.partitionBy(*PLACE).orderBy(*order)
     staged = _bucketed(df, keys, order[0], bucket_seconds).withColumn("_rn", F.row_number().over(w))
-    sizes = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    s, b = staged.alias("_s"), before.alias("_b")
-    joined = s.join(b, equal_keys("_s", "_b", keys + ["_bucket"]))
-    return joined.select(*[F.col("_s." + c) for c in df.columns], (F.col("_s._rn") + F.col("_b._before")).alias(out))
+    sizes = staged.groupBy(*PLACE).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("_series").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*PLACE, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    return _beside(staged, before).select(*_columns(df, keys), (F.col("_s._rn") + F.col("_c._before")).alias(out))
 
 
 def _cumulated(values: DataFrame, keys: Sequence[str], value: str, partitions: int | None) -> DataFrame:
@@ -198,16 +202,15 @@ def counted_up_to(
 
     Points and moments are sorted together in each time bucket, and a bucket starts from the total
     of those before it. So the work does not depend on how many points lie before a moment."""
-    keys, order = list(keys), Window.partitionBy(*keys, "_bucket").orderBy(ts, F.col("_moment").asc())
+    order = Window.partitionBy(*PLACE).orderBy(ts, F.col("_moment").asc())
     rows = points.select(*keys, ts, *weights).withColumn("_moment", F.lit(False)).unionByName(
         moments.withColumn("_moment", F.lit(True)), allowMissingColumns=True
     )
     rows = _bucketed(rows, keys, ts, bucket_seconds)
-    sizes = rows.groupBy(*keys, "_bucket").agg(*[F.coalesce(F.sum(w), F.lit(0)).alias("_all_" + w) for w in weights])
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select(*keys, "_bucket", *[F.coalesce(F.sum("_all_" + w).over(earlier), F.lit(0)).alias("_before_" + w) for w in weights])
+    sizes = rows.groupBy(*PLACE).agg(*[F.coalesce(F.sum(w), F.lit(0)).alias("_all_" + w) for w in weights])
+    earlier = Window.partitionBy("_series").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*PLACE, *[F.coalesce(F.sum("_all_" + w).over(earlier), F.lit(0)).alias("_before_" + w) for w in weights])
     within = rows.select("*", *[F.coalesce(F.sum(w).over(order), F.lit(0)).alias("_within_" + w) for w in weights]).where("_moment")
-    s, b = within.alias("_s"), before.alias("_b")
-    return s.join(b, equal_keys("_s", "_b", [*keys, "_bucket"])).select(
-        *[F.col("_s." + c) for c in moments.columns], *[(F.col("_s._within_" + w) + F.col("_b._before_" + w)).alias("up_to_" + w) for w in weights]
+    return _beside(within, before).select(
+        *_columns(moments, keys), *[(F.col("_s._within_" + w) + F.col("_c._before_" + w)).alias("up_to_" + w) for w in weights]
     )
