metrics_table_upsert: decode the samples once per merge

Symptom: metrics_table_upsert parsed and deduplicated the whole bus twice, first only to list the days of the samples.
Evidence: over 882,321 records two stages each read and parsed all of them, 23 and 24 of 60 task seconds.
Fix: days are listed only where a table exists, as only its old rows are filtered by them; the new samples are then stored first and read from there.
Effect: at 1 GB of input CPU 832 -> 504 s, shuffle 0.86 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.28 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3522 -> 2040 s, shuffle 5.10 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 13.02 -> 7.69 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 844 -> 563 s, shuffle 0.86 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.28 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -355,8 +355,9 @@ def merge_metrics_table(spark: SparkSession, updates: DataFrame, table: str) ->
     rewritten."""
     cols = fd.METRIC_COLUMNS + ["bus_ts"]
     new = updates.select(*cols)
-    days = [r[0] for r in new.select(utc_day(F.col("timestamp")).alias("d")).distinct().collect()]
     if exists(spark, table):
+        new = materialize(new, "metrics-updates")  # read twice: for its days, then for its rows
+        days = [r[0] for r in new.select(utc_day(F.col("timestamp")).alias("d")).distinct().collect()]
         old = spark.read.parquet(table).where(F.col("day").isin(days)).select(*cols)
         both = old.unionByName(new)
     else:
