@@ -81,11 +81,9 @@ def finish_swaps(spark: SparkSession, table: str) -> None:
 
 
 def _files(spark: SparkSession, table: str) -> DataFrame:
-    """``folder, batch, path, bytes, rows`` of every data file, from the files' footers."""
-    path = F.col("_metadata.file_path")
-    part = lambda name: F.regexp_extract(path, f"/({name}=[^/]*)/", 1)
-    rows = spark.read.parquet(table).select("day", part("day").alias("folder"), part("batch_id").alias("batch"), path.alias("path"), F.col("_metadata.file_size").alias("bytes"))
-    return rows.groupBy("day", "folder", "batch", "path", "bytes").agg(F.count("*").alias("rows"))
+    """``day, folder, batch, bytes`` of every data file, from the listing of the table's folder: no file is opened."""
+    part = lambda name: F.regexp_extract("path", f"/({name}=[^/]*)/", 1)
+    return spark.read.format("binaryFile").load(table).select("day", part("day").alias("folder"), part("batch_id").alias("batch"), F.col("length").alias("bytes"))
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_BYTES, running_batch: int | None = None) -> DataFrame:
@@ -98,7 +96,7 @@ def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_BYTES, r
         return spark.createDataFrame([], COUNTS)
     finish_swaps(spark, table)
     days = _files(spark, table).groupBy("day", "folder").agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.collect_set("batch").alias("batches"),
+        F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.collect_set("batch").alias("batches"),
         F.count_if(F.col("batch") == f"batch_id={running_batch}").alias("running"),
     ).collect()  # a row for each day
     slices = {day.folder: max(1, day.bytes // target_bytes) for day in days}
@@ -112,9 +110,10 @@ def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_BYTES, r
             _merge(spark, table, day.folder, journal["days"][day.folder], slices[day.folder], f"{table}/_merged-{run}/{day.folder}")
         Folder(spark, table).write(f"_swap-{run}", json.dumps(journal))
         finish_swaps(spark, table)
-    after = _files(spark, table).groupBy("day").agg(F.sum("rows").alias("rows"), F.count("*").alias("files_after"))
-    before = spark.createDataFrame([(day.day, day.files) for day in days], "day date, files_before bigint")
-    return after.join(F.broadcast(before), after["day"].eqNullSafe(before["day"])).select(after["day"], "rows", "files_before", "files_after")
+    rows = spark.read.parquet(table).groupBy("day").agg(F.count("*").alias("rows"))
+    after = dict(_files(spark, table).groupBy("day").count().collect())
+    files = spark.createDataFrame([(day.day, day.files, after.get(day.day)) for day in days], "day date, files_before bigint, files_after bigint")
+    return rows.join(F.broadcast(files), rows["day"].eqNullSafe(files["day"])).select(rows["day"], "rows", "files_before", "files_after")
 
 
 def _merge(spark: SparkSession, table: str, day: str, batches: list[str], files: int, path: str) -> None:

@@ -42,6 +42,15 @@ def test_rows_stay_and_a_second_run_changes_nothing(spark, table):
     assert rows_of(spark, table) == after and len(after) == len(before) + 12
 
 
+def test_files_are_counted_without_opening_them(spark, table, tmp_path):
+    # Made up for the test: a data file that no Parquet reader can open.
+    broken = tmp_path / "table/day=2026-11-09/batch_id=7/part-0.parquet"
+    broken.parent.mkdir(parents=True)
+    broken.write_text("no rows")
+    files = {(r.folder, r.batch, r.bytes) for r in compaction._files(spark, table).collect()}
+    assert files == {(p.parts[-3], p.parts[-2], p.stat().st_size) for p in tmp_path.glob("table/*/*/*.parquet")}
+
+
 def test_batch_that_is_written_again_replaces_its_rows(spark, table):
     before = rows_of(spark, table)
     compaction.compact(spark, table, running_batch=2)
